@@ -92,40 +92,62 @@ def keyword_lengths(keywords: DataFrame) -> list[int]:
     return sorted(r["n"] for r in rows)
 
 
+def _title_grams(df: DataFrame, keys: Sequence[str], lengths: Sequence[int], title_col: str) -> DataFrame:
+    """(keys..., _t, _gram): each distinct substring of the lower-cased title at the given lengths.
+
+    Substrings are built and de-duplicated inside each row, so nothing is
+    shuffled to remove repeats and the step is stateless on a stream.
+    """
+    t = F.lower(F.col(title_col))
+    grams = F.array_distinct(F.flatten(F.transform(
+        F.sequence(F.lit(1), F.length("_t")),
+        lambda p: F.array(*[F.substring(F.col("_t"), p, n) for n in lengths]))))
+    return (df.select(*keys, t.alias("_t")).where(F.length("_t") > 0)
+            .select(*keys, "_t", F.explode(grams).alias("_gram")))
+
+
 def match_keywords(df: DataFrame, keywords: DataFrame, keys: Sequence[str],
                    title_col: str = "title") -> DataFrame:
-    """Pairs (keys..., keyword, ticker) where the lower-cased title contains the keyword.
+    """Pairs (keys..., keyword, ticker), one per keyword the lower-cased title contains.
 
     Matching is a substring test with no word boundary ('Arc' matches
-    'search'). Instead of testing every title against every keyword, each
-    title is cut into its substrings at the distinct keyword lengths and
-    equi-joined to the lower-cased keywords. The work grows with the text, not
-    with text times keywords, and the join is an ordinary hash join: Catalyst
+    'search'). Rather than testing every title against every keyword, each
+    title is cut into its distinct substrings at the distinct keyword lengths
+    and equi-joined to the lower-cased keywords: work grows with the text, not
+    with text times keywords. The join is an ordinary equi-join, so Catalyst
     broadcasts the keyword side when its size estimate is under the broadcast
-    threshold and shuffles both sides otherwise. ``keys`` must identify a row.
+    threshold and shuffles both sides otherwise. ``keys`` identify a row.
     """
     keys = list(keys)
     lengths = keyword_lengths(keywords)
-    if not lengths:
-        return (df.select(*keys).limit(0)
-                .withColumn("keyword", F.lit(None).cast("string"))
-                .withColumn("ticker", F.lit(None).cast("string")))
-    kw = (keywords.select("keyword", "ticker", F.lower("keyword").alias("_gram"))
+    kw = (keywords.select(F.lower("keyword").alias("_gram"), "keyword", "ticker")
           .where(F.length("_gram") > 0))
-    text = (df.select(*keys, F.lower(F.col(title_col)).alias("_t"))
-            .where(F.length("_t") > 0))
-    grams = (text
-             .select(*keys, "_t", F.explode(F.sequence(F.lit(1), F.length("_t"))).alias("_p"))
-             .select(*keys, F.explode(F.array(
-                 *[F.substring(F.col("_t"), F.col("_p"), F.lit(n)) for n in lengths])).alias("_gram"))
-             .distinct())
-    return grams.join(kw, "_gram").select(*keys, "keyword", "ticker")
+    if not lengths:
+        return df.select(*keys).limit(0).crossJoin(kw.select("keyword", "ticker").limit(0))
+    return _title_grams(df, keys, lengths, title_col).join(kw, "_gram").select(*keys, "keyword", "ticker")
 
 
 def match_tickers(df: DataFrame, keywords: DataFrame, keys: Sequence[str],
                   title_col: str = "title") -> DataFrame:
-    """Distinct (keys..., ticker): a row belongs to every company it names, once each."""
-    return match_keywords(df, keywords, keys, title_col).select(*keys, "ticker").distinct()
+    """(keys..., ticker), one row per company the title names, however many of its keywords match.
+
+    A (row, keyword) match is kept only when the keyword is the smallest of
+    that company's keywords found in the title, so a post naming a company by
+    both name and symbol counts once, without a de-duplicating shuffle. Each
+    company has a handful of keywords, so the check is a short per-row scan.
+    """
+    keys = list(keys)
+    lengths = keyword_lengths(keywords)
+    kw = (keywords.select(F.lower("keyword").alias("_gram"), "ticker")
+          .where(F.length("_gram") > 0).distinct())
+    if not lengths:
+        return df.select(*keys).limit(0).crossJoin(kw.select("ticker").limit(0))
+    names = kw.groupBy("ticker").agg(F.array_sort(F.collect_set("_gram")).alias("_names"))
+    kw = kw.join(names, "ticker")
+    first_found = F.element_at(F.filter("_names", lambda n: F.col("_t").contains(n)), 1)
+    return (_title_grams(df, keys, lengths, title_col).join(kw, "_gram")
+            .where(F.col("_gram") == first_found)
+            .select(*keys, "ticker"))
 
 
 def company_news(subs: DataFrame, keywords: DataFrame) -> DataFrame:
