@@ -12,6 +12,7 @@ from tickertone.operators import ordering as O
 from tickertone.operators import posts as P
 from tickertone.session import run_folder
 from tickertone.sources.messages import publish_messages as publish
+from tickertone.sources.messages import to_messages
 from tickertone.sources.tables import read_table
 
 
@@ -122,3 +123,19 @@ def row_at(spark: SparkSession, tables_dir: str, position: int = 242) -> DataFra
     row = O.row_at(_subs(spark, tables_dir).select("id", "permalink", "created", "retrieved_on"),
                    preview_order(), position)
     return row.select(F.lit(position).cast("int").alias("position"), "id", "permalink")
+
+
+def publish_messages(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                     sink_format: str = "text", sink_options: dict | None = None) -> DataFrame:
+    """Serialise each post-message row as one JSON message (nulls kept) and publish it.
+
+    With the text sink the messages land as lines of a folder, which is read
+    back as the result; other sinks (such as Kafka) return the serialised rows.
+    """
+    rows = P.to_post_message(_subs(spark, tables_dir))
+    if sink_format != "text":
+        publish(rows, "post_messages", sink_format, sink_options)
+        return to_messages(rows)
+    out = output_dir or run_folder(spark, "publish_messages")
+    publish(rows, f"{out}/post_messages", "text")
+    return spark.read.text(f"{out}/post_messages")

@@ -12,7 +12,8 @@ from tickertone.operators import posts as P
 from tickertone.operators import prices as PR
 from tickertone.operators import sentiment as S
 from tickertone.session import run_folder
-from tickertone.sources.files import write_ticker_csv
+from tickertone.sources.files import read_ticker_csv as read_csv_sets
+from tickertone.sources.files import write_ticker_csv as write_csv_sets
 from tickertone.sources.tables import read_table
 
 
@@ -37,7 +38,7 @@ def historical_sentiment_index(spark: SparkSession, tables_dir: str, output_dir:
     out = output_dir or run_folder(spark, "historical_sentiment_index")
     index.sortWithinPartitions("ticker", "day").write.mode("overwrite").parquet(f"{out}/daily_sentiment")
     daily = spark.read.schema(schemas.DAILY_SENTIMENT).parquet(f"{out}/daily_sentiment")
-    write_ticker_csv(daily, f"{out}/daily_sentiment_csv", sort_cols=["day"])
+    write_csv_sets(daily, f"{out}/daily_sentiment_csv", sort_cols=["day"])
     return daily
 
 
@@ -59,7 +60,7 @@ def company_news_extract(spark: SparkSession, tables_dir: str, output_dir: str |
     """News posts per company they name, exported as one headered CSV set per ticker, newest first."""
     news = P.company_news(_subs(spark, tables_dir), _keywords(spark, tables_dir))
     out = output_dir or run_folder(spark, "company_news_extract")
-    write_ticker_csv(news, f"{out}/company_news_csv", sort_cols=[F.desc("day"), "id"])
+    write_csv_sets(news, f"{out}/company_news_csv", sort_cols=[F.desc("day"), "id"])
     return news
 
 
@@ -121,3 +122,11 @@ def apply_scores(facts: DataFrame, scores: DataFrame) -> DataFrame:
     return (base.join(scores.select("ticker", "day", "sentiment_index"), ["ticker", "day"], "left")
             .select("ticker", "day", "close", "sentiment_index"))
 
+
+
+def write_ticker_csv(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the daily sentiment index as one headered CSV set per ticker and read the sets back."""
+    index = S.historical_index(_subs(spark, tables_dir), _keywords(spark, tables_dir))
+    out = output_dir or run_folder(spark, "write_ticker_csv")
+    write_csv_sets(index, f"{out}/daily_sentiment_csv", sort_cols=["day"])
+    return read_csv_sets(spark, f"{out}/daily_sentiment_csv", schemas.DAILY_SENTIMENT)
