@@ -14,6 +14,14 @@ SUBMISSION_FIELDS = [f.name for f in SUBMISSION.fields]
 DEFAULT_SUBREDDITS = ("stocks", "investing", "wallstreetbets", "finance")
 
 
+# Which crawl of a post is current: the greatest retrieved_on, then score, then
+# comments. Copies tied on all three prefer non-null and greater values of the
+# remaining fields, in this order, so the choice is the same on every run.
+DEDUP_PRIORITY = ("retrieved_on", "score", "num_comments", "title", "link_flair_text",
+                  "all_awardings", "upvote_ratio", "is_video", "selftext", "author", "subreddit",
+                  "permalink", "created", "ups", "downs", "total_awards_received")
+
+
 def latest_submissions(subs: DataFrame) -> DataFrame:
     """One row per post id: the latest crawl (greatest retrieved_on, then score, then comments).
 
@@ -21,7 +29,7 @@ def latest_submissions(subs: DataFrame) -> DataFrame:
     before the shuffle, so a post crawled many times moves once per partition.
     """
     cols = subs.columns
-    order = F.struct("retrieved_on", "score", "num_comments")
+    order = F.struct(*[c for c in DEDUP_PRIORITY if c in cols])
     return (subs.groupBy("id")
             .agg(F.max_by(F.struct(*cols), order).alias("_row"))
             .select(*[F.col("_row")[c].alias(c) for c in cols]))

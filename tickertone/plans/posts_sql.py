@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the post dump jobs, used by the tests."""
 
-from tickertone.plans.sentiment_sql import COINS, DAY, ENGAGEMENT
+from tickertone.plans.sentiment_sql import COINS, DAY, DEDUP_ORDER, ENGAGEMENT
 
 SUBMISSION_COLUMNS = ("id, author, title, selftext, subreddit, permalink, link_flair_text, is_video, "
                       "created, retrieved_on, score, ups, downs, upvote_ratio, num_comments, "
@@ -8,8 +8,8 @@ SUBMISSION_COLUMNS = ("id, author, title, selftext, subreddit, permalink, link_f
 
 LATEST = """(SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY id
-                               ORDER BY retrieved_on DESC, score DESC, num_comments DESC) AS rn
-  FROM submissions {where}) WHERE rn = 1)"""
+                               ORDER BY {DEDUP_ORDER}) AS rn
+  FROM submissions {where}) WHERE rn = 1)""".replace("{DEDUP_ORDER}", DEDUP_ORDER)
 
 LATEST_SUBMISSIONS_SQL = f"SELECT {SUBMISSION_COLUMNS} FROM {LATEST.format(where='')}"
 

@@ -5,18 +5,21 @@ tables. The default lexicon classifier is inlined as a SQL expression.
 """
 
 from tickertone.functions.lexicon import lexicon_label_sql
+from tickertone.operators.posts import DEDUP_PRIORITY
 
 # Award coin value, UTC day of ``created`` and training-time engagement.
 COINS = "coalesce(list_sum(list_transform(all_awardings, lambda a: a.coin_price * a.count)), 0)"
 DAY = "(DATE '1970-01-01' + CAST(floor(created / 86400) AS INTEGER))"
 ENGAGEMENT = f"(0.4::DOUBLE * score + 0.3::DOUBLE * {COINS} + 0.3::DOUBLE * num_comments)"
 LABEL = lexicon_label_sql("title")
+# The current crawl of a post: greatest first on each field, nulls smallest.
+DEDUP_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in DEDUP_PRIORITY)
 
-LATEST_NEWS = """
+LATEST_NEWS = f"""
 latest AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY id
-                                 ORDER BY retrieved_on DESC, score DESC, num_comments DESC) AS rn
+                                 ORDER BY {DEDUP_ORDER}) AS rn
     FROM submissions WHERE link_flair_text = 'News') WHERE rn = 1),
 routed AS (
   SELECT DISTINCT k.ticker, p.id FROM latest p
@@ -80,7 +83,7 @@ FROM cal c LEFT JOIN daily d USING (ticker, day)"""
 CLASSIFY_SENTIMENT_SQL = f"""
 SELECT id, {LABEL} AS sentiment FROM (
   SELECT *, row_number() OVER (PARTITION BY id
-                               ORDER BY retrieved_on DESC, score DESC, num_comments DESC) AS rn
+                               ORDER BY {DEDUP_ORDER}) AS rn
   FROM submissions) WHERE rn = 1 AND title IS NOT NULL"""
 
 SIGNED_SCORE_HISTORICAL_SQL = f"""WITH {LATEST_NEWS}
