@@ -62,7 +62,7 @@ def _facts(spark, tickers=("A", "B"), n=60):
     rows = []
     for k, t in enumerate(tickers):
         for i in range(n):
-            rows.append((t, dt.date(2024, 1, 1) + dt.timedelta(days=i), 10.0 + k + np.sin(i / 5.0),
+            rows.append((t, dt.date(2024, 1, 1) + dt.timedelta(days=i), float(10.0 + k + np.sin(i / 5.0)),
                          float(np.cos(i / 7.0))))
     return spark.createDataFrame(rows, "ticker string, day date, close double, sentiment_index double")
 

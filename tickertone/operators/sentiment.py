@@ -54,15 +54,18 @@ def scored_news(subs: DataFrame, keywords: DataFrame, classifier=None,
     posts = latest_submissions(news.select("id", "title", "link_flair_text", "created",
                                            "retrieved_on", "score", "num_comments",
                                            "all_awardings"))
-    routed = match_tickers(posts, keywords, ["id"])
     labelled = with_labels(
         posts.select("id", "title", epoch_to_day("created").alias("day"),
                      engagement_historical("score", award_coins("all_awardings"),
                                            "num_comments").alias("engagement")),
         classifier)
-    return (labelled.join(routed, "id")
-            .select("ticker", "id", "day", "sentiment", "engagement",
-                    signed_historical("engagement", "sentiment").alias("signed_score")))
+    # The few scored columns ride along through the keyword match, so the
+    # deduplicated posts are computed once and never joined back.
+    carried = ["id", "day", "sentiment", "engagement"]
+    return (match_tickers(labelled, keywords, carried)
+            .select("ticker", *carried,
+                    signed_historical("engagement", "sentiment").alias("signed_score"))
+            .select("ticker", "id", "day", "sentiment", "engagement", "signed_score"))
 
 
 def daily_mean_score(scored: DataFrame, score_col: str = "signed_score") -> DataFrame:

@@ -54,5 +54,7 @@ def read_ticker_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     """
     file_schema = T.StructType([f for f in schema.fields if f.name != "ticker"])
     full = T.StructType(list(file_schema.fields) + [T.StructField("ticker", T.StringType())])
-    df = spark.read.schema(full).options(**CSV_OPTIONS).csv(path)
+    # Nulls are written as empty fields and empty strings as "": a null marker
+    # that never occurs in text keeps the two apart when reading back.
+    df = spark.read.schema(full).options(**CSV_OPTIONS).option("nullValue", "\u0000").csv(path)
     return df.select(*[F.col(f.name) for f in schema.fields])
