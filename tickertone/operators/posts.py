@@ -17,9 +17,14 @@ DEFAULT_SUBREDDITS = ("stocks", "investing", "wallstreetbets", "finance")
 # Which crawl of a post is current: the greatest retrieved_on, then score, then
 # comments. Copies tied on all three prefer non-null and greater values of the
 # remaining fields, in this order, so the choice is the same on every run.
+# Jobs that deduplicate a projection keep a prefix of this order, so they pick
+# the same copy as a full-row dedup would.
 DEDUP_PRIORITY = ("retrieved_on", "score", "num_comments", "title", "link_flair_text",
-                  "all_awardings", "upvote_ratio", "is_video", "selftext", "author", "subreddit",
-                  "permalink", "created", "ups", "downs", "total_awards_received")
+                  "all_awardings", "subreddit", "created", "ups", "total_awards_received",
+                  "upvote_ratio", "is_video", "selftext", "author", "permalink", "downs")
+
+# The fields search and message shaping need, a prefix-closed projection for dedup.
+SEARCH_FIELDS = ("id",) + DEDUP_PRIORITY[:10]
 
 
 def latest_submissions(subs: DataFrame) -> DataFrame:
@@ -165,19 +170,25 @@ def company_news(subs: DataFrame, keywords: DataFrame) -> DataFrame:
     return news_columns(news.join(routed, "id"), F.col("ticker"))
 
 
+def _current_posts(subs: DataFrame, subreddits: Sequence[str]) -> DataFrame:
+    """The current crawl of every post (over the whole dump), then only the listed forums."""
+    latest = latest_submissions(subs.select(*SEARCH_FIELDS))
+    return latest.where(F.col("subreddit").isin(list(subreddits)))
+
+
 def search_posts(subs: DataFrame, keywords: DataFrame,
-                 subreddits: Sequence[str] = DEFAULT_SUBREDDITS, limit: int = 50) -> DataFrame:
+                 subreddits: Sequence[str] = DEFAULT_SUBREDDITS, limit: int = 50,
+                 current: DataFrame | None = None) -> DataFrame:
     """For each listed forum and keyword, the ``limit`` best hits by score, ties by smallest id.
 
     The rank filter lets Spark keep only ``limit`` rows per group on each map
     task before the shuffle, so a keyword named in a third of all titles never
     sends its whole group to one task.
     """
-    posts = latest_submissions(subs.where(F.col("subreddit").isin(list(subreddits))))
-    hits = match_keywords(posts, keywords, ["id"]).select("id", "keyword")
+    posts = current if current is not None else _current_posts(subs, subreddits)
+    hits = match_keywords(posts, keywords, ["id", "subreddit", "title", "score"])
     w = Window.partitionBy("subreddit", "keyword").orderBy(F.desc("score"), F.asc("id"))
-    return (posts.select("id", "subreddit", "title", "score").join(hits, "id")
-            .withColumn("rank", F.row_number().over(w))
+    return (hits.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= limit)
             .select("subreddit", "keyword", "id", "title", "score", "rank"))
 
@@ -190,9 +201,8 @@ def route_to_tickers(hits: DataFrame, keywords: DataFrame) -> DataFrame:
 def collect_posts(subs: DataFrame, keywords: DataFrame,
                   subreddits: Sequence[str] = DEFAULT_SUBREDDITS, limit: int = 50) -> DataFrame:
     """Search, route to companies, and shape one live post message per (ticker, id)."""
-    hits = search_posts(subs, keywords, subreddits, limit)
-    routed = route_to_tickers(hits, keywords)
-    posts = latest_submissions(subs.where(F.col("subreddit").isin(list(subreddits))))
+    posts = _current_posts(subs, subreddits)
+    routed = route_to_tickers(search_posts(subs, keywords, subreddits, limit, current=posts), keywords)
     return (routed.join(to_post_message(posts), "id")
             .select("ticker", "id", "title", "created_date", "ups", "link_flair_text",
                     "sum_coin", "score"))

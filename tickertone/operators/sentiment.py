@@ -53,7 +53,7 @@ def scored_news(subs: DataFrame, keywords: DataFrame, classifier=None,
         news = news.where(F.col("created") < _epoch(_as_date(end) + dt.timedelta(days=1)))
     posts = latest_submissions(news.select("id", "title", "link_flair_text", "created",
                                            "retrieved_on", "score", "num_comments",
-                                           "all_awardings"))
+                                           "all_awardings", "subreddit"))
     labelled = with_labels(
         posts.select("id", "title", epoch_to_day("created").alias("day"),
                      engagement_historical("score", award_coins("all_awardings"),

@@ -43,9 +43,9 @@ SEARCH_HITS = """hits AS (
   SELECT * FROM (
     SELECT p.subreddit, k.keyword, p.id, p.title, p.score,
            row_number() OVER (PARTITION BY p.subreddit, k.keyword ORDER BY p.score DESC, p.id) AS rank
-    FROM """ + LATEST.format(
-    where="WHERE subreddit IN ('stocks', 'investing', 'wallstreetbets', 'finance')") + """ p
-    JOIN keywords k ON length(k.keyword) > 0 AND contains(lower(p.title), lower(k.keyword)))
+    FROM """ + LATEST.format(where="") + """ p
+    JOIN keywords k ON length(k.keyword) > 0 AND contains(lower(p.title), lower(k.keyword))
+    WHERE p.subreddit IN ('stocks', 'investing', 'wallstreetbets', 'finance'))
   WHERE rank <= 50)"""
 
 SEARCH_POSTS_SQL = f"WITH {SEARCH_HITS} SELECT subreddit, keyword, id, title, score, rank::INTEGER AS rank FROM hits"
