@@ -98,25 +98,49 @@ def extract_mentions(subs: DataFrame, name: str, code: str) -> DataFrame:
     return news_columns(filter_flair(subs, "News").where(hit), code)
 
 
+# Keyword tables up to this many rows (a few tens of bytes each) are broadcast
+# to every task; larger ones are joined with a shuffle instead.
+KEYWORD_BROADCAST_ROWS = 1_000_000
+
+
+def keyword_profile(keywords: DataFrame) -> tuple[int, list[int]]:
+    """Number of non-empty keywords and their distinct lower-cased lengths (a handful of integers)."""
+    row = (keywords.select(F.length(F.lower("keyword")).alias("n")).where(F.col("n") > 0)
+           .agg(F.count(F.lit(1)).alias("rows"), F.sort_array(F.collect_set("n")).alias("lengths"))
+           .first())
+    return int(row["rows"]), list(row["lengths"] or [])
+
+
 def keyword_lengths(keywords: DataFrame) -> list[int]:
-    """Distinct lengths of the lower-cased keywords: a handful of integers."""
-    rows = (keywords.select(F.length(F.lower("keyword")).alias("n"))
-            .where(F.col("n") > 0).distinct().collect())
-    return sorted(r["n"] for r in rows)
+    """Distinct lengths of the lower-cased keywords."""
+    return keyword_profile(keywords)[1]
+
+
+def _keyword_side(kw: DataFrame, rows: int) -> DataFrame:
+    """Broadcast the keyword side when its row count is within the limit."""
+    return F.broadcast(kw) if rows <= KEYWORD_BROADCAST_ROWS else kw
 
 
 def _title_grams(df: DataFrame, keys: Sequence[str], lengths: Sequence[int], title_col: str) -> DataFrame:
-    """(keys..., _t, _gram): each distinct substring of the lower-cased title at the given lengths.
+    """(keys..., _t, _p, _gram): every substring of the lower-cased title at the given lengths.
 
-    Substrings are built and de-duplicated inside each row, so nothing is
-    shuffled to remove repeats and the step is stateless on a stream.
+    Plain generators over positions and lengths stay in generated code; a
+    substring that would run past the end of the title is null and never
+    joins. Repeats of a keyword in one title are removed after the join by
+    keeping only its first position, so nothing is shuffled to de-duplicate
+    and the step is stateless on a stream.
     """
     t = F.lower(F.col(title_col))
-    grams = F.array_distinct(F.flatten(F.transform(
-        F.sequence(F.lit(1), F.length("_t")),
-        lambda p: F.array(*[F.substring(F.col("_t"), p, n) for n in lengths]))))
+    grams = [F.when(F.col("_p") <= F.length("_t") - n + 1, F.substring(F.col("_t"), F.col("_p"), n))
+             for n in lengths]
     return (df.select(*keys, t.alias("_t")).where(F.length("_t") > 0)
-            .select(*keys, "_t", F.explode(grams).alias("_gram")))
+            .select(*keys, "_t", F.explode(F.sequence(F.lit(1), F.length("_t"))).alias("_p"))
+            .select(*keys, "_t", "_p", F.explode(F.array(*grams)).alias("_gram")))
+
+
+def _first_occurrence():
+    """True on the joined row of a keyword's first position in the title."""
+    return F.col("_p") == F.instr(F.col("_t"), F.col("_gram"))
 
 
 def match_keywords(df: DataFrame, keywords: DataFrame, keys: Sequence[str],
@@ -125,19 +149,21 @@ def match_keywords(df: DataFrame, keywords: DataFrame, keys: Sequence[str],
 
     Matching is a substring test with no word boundary ('Arc' matches
     'search'). Rather than testing every title against every keyword, each
-    title is cut into its distinct substrings at the distinct keyword lengths
-    and equi-joined to the lower-cased keywords: work grows with the text, not
-    with text times keywords. The join is an ordinary equi-join, so Catalyst
-    broadcasts the keyword side when its size estimate is under the broadcast
-    threshold and shuffles both sides otherwise. ``keys`` identify a row.
+    title is cut into its substrings at the distinct keyword lengths and
+    equi-joined to the lower-cased keywords: work grows with the text, not
+    with text times keywords. The keyword side is broadcast when its row
+    count is within ``KEYWORD_BROADCAST_ROWS`` and shuffle-joined beyond it.
+    ``keys`` are the columns carried to the output.
     """
     keys = list(keys)
-    lengths = keyword_lengths(keywords)
+    rows, lengths = keyword_profile(keywords)
     kw = (keywords.select(F.lower("keyword").alias("_gram"), "keyword", "ticker")
           .where(F.length("_gram") > 0))
     if not lengths:
         return df.select(*keys).limit(0).crossJoin(kw.select("keyword", "ticker").limit(0))
-    return _title_grams(df, keys, lengths, title_col).join(kw, "_gram").select(*keys, "keyword", "ticker")
+    return (_title_grams(df, keys, lengths, title_col).join(_keyword_side(kw, rows), "_gram")
+            .where(_first_occurrence())
+            .select(*keys, "keyword", "ticker"))
 
 
 def match_tickers(df: DataFrame, keywords: DataFrame, keys: Sequence[str],
@@ -150,7 +176,7 @@ def match_tickers(df: DataFrame, keywords: DataFrame, keys: Sequence[str],
     company has a handful of keywords, so the check is a short per-row scan.
     """
     keys = list(keys)
-    lengths = keyword_lengths(keywords)
+    rows, lengths = keyword_profile(keywords)
     kw = (keywords.select(F.lower("keyword").alias("_gram"), "ticker")
           .where(F.length("_gram") > 0).distinct())
     if not lengths:
@@ -158,8 +184,8 @@ def match_tickers(df: DataFrame, keywords: DataFrame, keys: Sequence[str],
     names = kw.groupBy("ticker").agg(F.array_sort(F.collect_set("_gram")).alias("_names"))
     kw = kw.join(names, "ticker")
     first_found = F.element_at(F.filter("_names", lambda n: F.col("_t").contains(n)), 1)
-    return (_title_grams(df, keys, lengths, title_col).join(kw, "_gram")
-            .where(F.col("_gram") == first_found)
+    return (_title_grams(df, keys, lengths, title_col).join(_keyword_side(kw, rows), "_gram")
+            .where(_first_occurrence() & (F.col("_gram") == first_found))
             .select(*keys, "ticker"))
 
 
