@@ -39,3 +39,15 @@ def test_messages_parse_back_to_rows(spark, odd):
         *[F.col("m")[c].alias(c) for c in rows.columns])
     assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
     assert msgs.where(F.col("value").contains('"link_flair_text":null')).count() > 0
+
+
+def test_price_messages_round_trip(spark, small, scratch):
+    from tickertone.operators.prices import parse_price_messages
+    from tickertone.plans.prices import daily_price_fetch
+    from tickertone.schemas import BAR_MEASURES
+
+    rows = daily_price_fetch(spark, small, output_dir=scratch)
+    msgs = (spark.read.parquet(f"{scratch}/price_messages")
+            .withColumn("partition", F.lit(0)).withColumn("offset", F.lit(0).cast("bigint")))
+    back = parse_price_messages(msgs, keep=()).select("ticker", "date", *BAR_MEASURES)
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0

@@ -12,7 +12,6 @@ from tickertone.operators import prices as PR
 from tickertone.operators.sentiment import DEFAULT_END, DEFAULT_START
 from tickertone.schemas import BAR_MEASURES
 from tickertone.session import run_folder
-from tickertone.sources.messages import publish_messages
 from tickertone.sources.tables import read_table
 
 
@@ -48,18 +47,24 @@ def order_by_day(spark: SparkSession, tables_dir: str, ascending: bool = True) -
 
 def daily_price_fetch(spark: SparkSession, tables_dir: str, as_of=None, days: int = 1095,
                       tickers: Sequence[str] | None = None, output_dir: str | None = None,
-                      sink_format: str = "text", sink_options: dict | None = None) -> DataFrame:
-    """Bars over the lookback, published as one JSON-array message per ticker and day."""
+                      sink_format: str = "parquet", sink_options: dict | None = None) -> DataFrame:
+    """Bars over the lookback, published as one JSON-array message per ticker and day, keyed by ticker.
+
+    With a file sink the messages land in ``output_dir/price_messages``; with
+    ``sink_format="kafka"`` they go to the ``price_messages`` topic.
+    """
     rows = PR.fetch_bars(_bars(spark, tables_dir), as_of, days, tickers)
-    out = output_dir or run_folder(spark, "daily_price_fetch")
     bar = F.struct("date", *BAR_MEASURES)
     messages = (rows.groupBy("ticker", bar_day("date").alias("day"))
                 .agg(F.sort_array(F.collect_list(bar)).alias("bars")))
-    value = messages.select("ticker", F.to_json("bars", {"ignoreNullFields": "false"}).alias("value"))
-    if sink_format == "text":
-        value.select("value").write.mode("append").text(f"{out}/price_messages")
+    value = messages.select(F.col("ticker").cast("binary").alias("key"),
+                            F.to_json("bars", {"ignoreNullFields": "false"}).cast("binary").alias("value"))
+    if sink_format == "kafka":
+        (value.write.format("kafka").options(**(sink_options or {}))
+         .option("topic", "price_messages").save())
     else:
-        publish_messages(value, "price_messages", sink_format, sink_options, key_col="ticker")
+        out = output_dir or run_folder(spark, "daily_price_fetch")
+        value.write.mode("append").format(sink_format).save(f"{out}/price_messages")
     return rows
 
 

@@ -25,13 +25,20 @@ def to_messages(df: DataFrame, key_col: str | None = None) -> DataFrame:
 
 def publish_messages(df: DataFrame, path_or_topic: str, sink_format: str = "text",
                      options: dict | None = None, key_col: str | None = None) -> None:
-    """Write one message per row: a line of a text folder, or a record of a Kafka topic."""
+    """Write one message per row.
+
+    ``text`` appends one JSON value per line to a folder; other file formats
+    (``parquet``, ``json``) append ``key`` and ``value`` columns, the layout a
+    Kafka writer takes; ``kafka`` sends them to the topic ``path_or_topic``.
+    """
     msgs = to_messages(df, key_col)
     if sink_format == "text":
         msgs.select("value").write.mode("append").text(path_or_topic)
-    else:
-        (msgs.write.format(sink_format).options(**(options or {}))
+    elif sink_format == "kafka":
+        (msgs.write.format("kafka").options(**(options or {}))
          .option("topic", path_or_topic).save())
+    else:
+        msgs.write.mode("append").format(sink_format).options(**(options or {})).save(path_or_topic)
 
 
 def read_messages(spark: SparkSession, source: str, fmt: str = "parquet",
