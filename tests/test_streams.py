@@ -81,3 +81,20 @@ def test_record_landing_restart(spark, small, split_topics, scratch):
     assert got.select("partition", "offset").distinct().count() == got.count()
     assert normalized(got.collect()) == normalized(
         duck_for(small).execute(SS.READ_MESSAGE_STREAM_SQL).fetchall())
+
+
+def test_replayed_batch_counts_once(spark, scratch):
+    from pyspark.sql import types as T
+
+    from tickertone.streaming.store import ensure_log, read_log, write_batch
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    log = f"{scratch}/log"
+    ensure_log(spark, log, schema)
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], schema)
+    write_batch(rows, log, 0)
+    write_batch(rows, log, 0)  # the same batch again, as after a restart
+    write_batch(rows.where("k = 'a'"), log, 1)
+    got = sorted((r.k, r.v, r.batch_id) for r in read_log(spark, log, schema).collect())
+    assert got == [("a", 1, 0), ("a", 1, 1), ("b", 2, 0)]
+    assert len(os.listdir(f"{log}/batch_id=0")) == 2

@@ -25,7 +25,7 @@ TRAIN_FRACTION = 0.8
 
 def store_facts(facts: DataFrame, path: str) -> DataFrame:
     """Write facts (one row per ticker and day) and read them back."""
-    facts.select("ticker", "day", "close", "sentiment_index").write.mode("overwrite").parquet(path)
+    facts.select("ticker", "day", "close", "sentiment_index").write.parquet(path)
     return facts.sparkSession.read.schema(schemas.DAILY_FACTS).parquet(path)
 
 

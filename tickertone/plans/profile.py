@@ -67,7 +67,7 @@ def profile_submissions(spark: SparkSession, tables_dir: str, output_dir: str |
         "columns": describe_all(spark, tables_dir),
     }
     for name, df in sections.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        df.write.parquet(f"{out}/{name}")
     read = {name: spark.read.parquet(f"{out}/{name}") for name in sections}
 
     def long(df, section, key_col, stats):

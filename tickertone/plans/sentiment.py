@@ -36,7 +36,7 @@ def historical_sentiment_index(spark: SparkSession, tables_dir: str, output_dir:
     index = S.historical_index(_subs(spark, tables_dir), _keywords(spark, tables_dir),
                                classifier, start, end)
     out = output_dir or run_folder(spark, "historical_sentiment_index")
-    index.sortWithinPartitions("ticker", "day").write.mode("overwrite").parquet(f"{out}/daily_sentiment")
+    index.sortWithinPartitions("ticker", "day").write.parquet(f"{out}/daily_sentiment")
     daily = spark.read.schema(schemas.DAILY_SENTIMENT).parquet(f"{out}/daily_sentiment")
     write_csv_sets(daily, f"{out}/daily_sentiment_csv", sort_cols=["day"])
     return daily

@@ -27,12 +27,12 @@ def read_submissions(spark: SparkSession, path: str, schema: T.StructType = SUBM
     return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write rows as JSON lines, keeping null fields as JSON null."""
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
 
 
-def write_ticker_csv(df: DataFrame, path: str, mode: str = "overwrite",
+def write_ticker_csv(df: DataFrame, path: str, mode: str = "errorifexists",
                      sort_cols=None) -> None:
     """One headered CSV set per ticker (folder ``ticker=SYM``); the ticker is not a column.
 

@@ -1,12 +1,16 @@
-"""Per-micro-batch logs: idempotent writes keyed by batch id, and readers that resolve them.
+"""Per-micro-batch logs written once per attempt, and readers that resolve them.
 
-A micro-batch writes its rows to ``{log}/batch_id={n}`` with overwrite, so a
-replayed batch (same id, same input after a restart) replaces its own output
-instead of adding to it. Readers fold the log back into one row per key.
+A micro-batch writes its rows to ``{log}/batch_id={n}/attempt={id}``, a new
+folder per attempt; each attempt appears whole when its write job commits. A
+batch replayed after a restart (same id, same input) lands in another attempt
+folder, and readers keep one attempt per batch id, so nothing counts twice
+and nothing is ever deleted. Readers then fold the log into one row per key.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,14 +22,17 @@ def ensure_log(spark: SparkSession, path: str, schema: T.StructType) -> None:
 
 
 def write_batch(df: DataFrame, log: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+    """Write one micro-batch's rows to a new attempt folder of its batch id."""
+    df.write.parquet(f"{log}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
 def read_log(spark: SparkSession, log: str, schema: T.StructType) -> DataFrame:
-    """All batches of a log with their ``batch_id``."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(full).parquet(log)
+    """All batches of a log with their ``batch_id``, one attempt per batch."""
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType()),
+                                               T.StructField("attempt", T.StringType())])
+    rows = spark.read.schema(full).parquet(log)
+    chosen = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(chosen, ["batch_id", "attempt"]).drop("attempt")
 
 
 def run_stream(writer, checkpoint: str, trigger: dict | None = None):
