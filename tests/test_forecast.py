@@ -33,7 +33,7 @@ def test_gradients_match_finite_differences():
     assert worst < 1e-3
 
 
-def test_reference_layout_has_expected_parameter_count():
+def test_default_layout_has_expected_parameter_count():
     cfg = lstm.ForecasterConfig()
     assert sum(int(np.prod(s)) for s in lstm.param_shapes(cfg)) == 178961
 

@@ -121,7 +121,7 @@ def with_labels(df: DataFrame, classifier, title_col: str = "title",
 
 
 def lexicon_label_sql(title: str, classifier: LexiconClassifier | None = None) -> str:
-    """The lexicon rule as a DuckDB SQL expression over ``title``, for reference queries."""
+    """The lexicon rule as a DuckDB SQL expression over ``title``, for expected-result queries."""
     c = classifier or default_classifier()
 
     def hits(words):

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the analysis jobs, used by the tests."""
+"""Expected-result SQL (DuckDB dialect) for the analysis jobs, used by the tests."""
 
 from tickertone.plans.sentiment_sql import DAILY_CLOSES, HISTORICAL_INDEX
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the streaming jobs' final tables, used by the tests."""
+"""Expected-result SQL (DuckDB dialect) for the streaming jobs' final tables, used by the tests."""
 
 from tickertone.plans.prices_sql import POSTS_PARSED, PRICE_BARS_PARSED
 

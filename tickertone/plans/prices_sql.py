@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the price and live-topic jobs, used by the tests."""
+"""Expected-result SQL (DuckDB dialect) for the price and live-topic jobs, used by the tests."""
 
 from tickertone.functions.lexicon import lexicon_label_sql
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sentiment jobs, used by the tests.
+"""Expected-result SQL (DuckDB dialect) for the sentiment jobs, used by the tests.
 
 Each constant states what one job returns, over views named after the input
 tables. The default lexicon classifier is inlined as a SQL expression.
