@@ -98,3 +98,31 @@ def test_replayed_batch_counts_once(spark, scratch):
     got = sorted((r.k, r.v, r.batch_id) for r in read_log(spark, log, schema).collect())
     assert got == [("a", 1, 0), ("a", 1, 1), ("b", 2, 0)]
     assert len(os.listdir(f"{log}/batch_id=0")) == 2
+
+
+def test_compaction_then_more_batches_equals_batch(spark, small, scratch, tmp_path):
+    from pyspark.sql import functions as F
+
+    con = duck_for(small)
+    kw = read_table(spark, small, "keywords")
+    topics = str(tmp_path)
+    halves = {}
+    for name in ("price_messages", "post_messages"):
+        table = read_table(spark, small, name)
+        # Split each topic in two deliveries by offset parity, only to simulate records arriving later.
+        halves[name] = (table.where(F.col("offset") % 2 == 0), table.where(F.col("offset") % 2 == 1))
+        halves[name][0].repartition(3).write.parquet(os.path.join(topics, name))
+    SPR.ingest_prices(spark, _stream(spark, topics, "price_messages"), scratch)
+    SP.score_updates(spark, _stream(spark, topics, "post_messages"), kw, scratch)
+    SP.daily_sentiment(spark, _stream(spark, topics, "post_messages"), kw, scratch)
+    assert SPR.compact_daily_facts(spark, scratch) is not None
+    assert SP.compact_daily_scores(spark, scratch) is not None
+    assert SP.compact_daily_sentiment(spark, scratch) is not None
+    for name in ("price_messages", "post_messages"):
+        halves[name][1].repartition(2).write.mode("append").parquet(os.path.join(topics, name))
+    SPR.ingest_prices(spark, _stream(spark, topics, "price_messages"), scratch)
+    SP.score_updates(spark, _stream(spark, topics, "post_messages"), kw, scratch)
+    SP.daily_sentiment(spark, _stream(spark, topics, "post_messages"), kw, scratch)
+    assert_same_rows(SPR.read_daily_closes(spark, scratch), con, SS.LIVE_PRICE_INGEST_SQL)
+    assert_same_rows(SJ.read_daily_facts(spark, scratch), con, SS.LIVE_SENTIMENT_UPDATE_SQL)
+    assert_same_rows(SP.read_daily_sentiment(spark, scratch), con, SS.STREAM_DAILY_SENTIMENT_SQL)

@@ -11,7 +11,14 @@ from tickertone.functions.lexicon import default_classifier
 from tickertone.operators.live import valid_posts
 from tickertone.operators.posts import match_tickers
 from tickertone.sources.messages import decode_messages
-from tickertone.streaming.store import ensure_log, read_log, run_stream, write_batch
+from tickertone.streaming.store import (
+    ensure_log,
+    last_batch,
+    read_current,
+    run_stream,
+    write_batch,
+    write_snapshot,
+)
 
 RECORD_KEYS = ["topic", "partition", "offset"]
 
@@ -72,7 +79,7 @@ def running_sentiment(spark: SparkSession, messages: DataFrame, out_dir: str, cl
 
 def read_running_sentiment(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest running result; before any record, one row of nulls and a zero count."""
-    log = read_log(spark, f"{out_dir}/running", RUNNING)
+    log = read_current(spark, f"{out_dir}/running", RUNNING)
     start = spark.range(1).select(F.lit(None).cast("double").alias("score_sum"),
                                   F.lit(0).cast("bigint").alias("records"),
                                   F.lit(-1).cast("bigint").alias("batch_id"))
@@ -108,7 +115,7 @@ def daily_sentiment(spark: SparkSession, messages: DataFrame, keywords: DataFram
 
 def read_daily_sentiment(spark: SparkSession, out_dir: str) -> DataFrame:
     """Latest totals per (ticker, day) as mean, squashed index and record count."""
-    log = read_log(spark, f"{out_dir}/daily", DAILY)
+    log = read_current(spark, f"{out_dir}/daily", DAILY)
     last = log.groupBy("ticker", "day").agg(
         F.max_by(F.struct("score_sum", "records"), "batch_id").alias("r"))
     overall = F.col("r.score_sum") / F.col("r.records")
@@ -138,7 +145,33 @@ def score_updates(spark: SparkSession, messages: DataFrame, keywords: DataFrame,
 
 def read_daily_scores(spark: SparkSession, out_dir: str) -> DataFrame:
     """Daily sentiment from all stored partial sums: (ticker, day, overall_score, sentiment_index)."""
-    log = read_log(spark, f"{out_dir}/daily_scores", DAILY)
-    totals = log.groupBy("ticker", "day").agg(
-        (F.sum("score_sum") / F.sum("records")).alias("overall_score"))
-    return totals.select("ticker", "day", "overall_score", squash("overall_score").alias("sentiment_index"))
+    totals = _score_totals(spark, out_dir)
+    return totals.select("ticker", "day", (F.col("score_sum") / F.col("records")).alias("overall_score"),
+                         squash(F.col("score_sum") / F.col("records")).alias("sentiment_index"))
+
+
+def _score_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    log = read_current(spark, f"{out_dir}/daily_scores", DAILY)
+    return log.groupBy("ticker", "day").agg(F.sum("score_sum").alias("score_sum"),
+                                            F.sum("records").alias("records"))
+
+
+def compact_daily_scores(spark: SparkSession, out_dir: str) -> str | None:
+    """Snapshot the summed daily scores up to the last stored batch."""
+    log = f"{out_dir}/daily_scores"
+    upto = last_batch(spark, log, DAILY)
+    if upto is None:
+        return None
+    return write_snapshot(_score_totals(spark, out_dir), log, upto)
+
+
+def compact_daily_sentiment(spark: SparkSession, out_dir: str) -> str | None:
+    """Snapshot the latest running totals per ticker-day up to the last stored batch."""
+    log = f"{out_dir}/daily"
+    upto = last_batch(spark, log, DAILY)
+    if upto is None:
+        return None
+    rows = read_current(spark, log, DAILY)
+    latest = rows.groupBy("ticker", "day").agg(
+        F.max_by(F.struct("score_sum", "records"), "batch_id").alias("r"))
+    return write_snapshot(latest.select("ticker", "day", "r.score_sum", "r.records"), log, upto)

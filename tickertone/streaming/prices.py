@@ -8,7 +8,15 @@ from pyspark.sql import types as T
 
 from tickertone.functions.columns import bar_day
 from tickertone.schemas import BAR
-from tickertone.streaming.store import ensure_log, latest_by, read_log, run_stream, write_batch
+from tickertone.streaming.store import (
+    ensure_log,
+    last_batch,
+    latest_by,
+    read_current,
+    run_stream,
+    write_batch,
+    write_snapshot,
+)
 
 FACT_LOG = T.StructType([
     T.StructField("ticker", T.StringType()), T.StructField("day", T.DateType()),
@@ -90,11 +98,25 @@ def ingest_prices(spark: SparkSession, messages: DataFrame, out_dir: str, trigge
     return run_stream(writer, f"{out_dir}/_checkpoints/daily_facts", trigger)
 
 
+def _resolved_facts(spark: SparkSession, out_dir: str) -> DataFrame:
+    rows = read_current(spark, f"{out_dir}/daily_facts", FACT_LOG)
+    return latest_by(rows, ["ticker", "day"], ["timestamp", "partition", "offset"],
+                     ["close", "timestamp", "partition", "offset"])
+
+
 def read_daily_closes(spark: SparkSession, out_dir: str) -> DataFrame:
     """The upserted table: one close per (ticker, day), from the last delivery."""
-    log = read_log(spark, f"{out_dir}/daily_facts", FACT_LOG)
-    return latest_by(log, ["ticker", "day"], ["timestamp", "partition", "offset"], ["close"])
+    return _resolved_facts(spark, out_dir).select("ticker", "day", "close")
+
+
+def compact_daily_facts(spark: SparkSession, out_dir: str) -> str | None:
+    """Snapshot the resolved facts (with their delivery order) up to the last stored batch."""
+    log = f"{out_dir}/daily_facts"
+    upto = last_batch(spark, log, FACT_LOG)
+    if upto is None:
+        return None
+    return write_snapshot(_resolved_facts(spark, out_dir).select(*FACT_LOG.fieldNames()), log, upto)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_log(spark, f"{out_dir}/quarantine", QUARANTINE).drop("batch_id")
+    return read_current(spark, f"{out_dir}/quarantine", QUARANTINE).drop("batch_id")

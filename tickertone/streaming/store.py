@@ -5,6 +5,10 @@ folder per attempt; each attempt appears whole when its write job commits. A
 batch replayed after a restart (same id, same input) lands in another attempt
 folder, and readers keep one attempt per batch id, so nothing counts twice
 and nothing is ever deleted. Readers then fold the log into one row per key.
+
+Compaction writes a log's folded rows to ``{log}_snapshots/upto={n}``; readers
+take the newest snapshot plus the batches after it, so a long-running stream
+with frequent triggers does not make every read list and scan every batch.
 """
 
 from __future__ import annotations
@@ -17,8 +21,9 @@ from pyspark.sql import types as T
 
 
 def ensure_log(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create an empty log folder so readers work before the first batch lands."""
+    """Create empty log and snapshot folders so readers work before the first batch lands."""
     spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    spark.createDataFrame([], schema).write.mode("append").parquet(f"{path}_snapshots")
 
 
 def write_batch(df: DataFrame, log: str, batch_id: int) -> None:
@@ -35,6 +40,32 @@ def read_log(spark: SparkSession, log: str, schema: T.StructType) -> DataFrame:
     return rows.join(chosen, ["batch_id", "attempt"]).drop("attempt")
 
 
+def read_current(spark: SparkSession, log: str, schema: T.StructType) -> DataFrame:
+    """The newest snapshot's rows (as batch ``upto``) plus every batch written after it."""
+    snaps = spark.read.schema(T.StructType(list(schema.fields) + [T.StructField("upto", T.LongType())])
+                              ).parquet(f"{log}_snapshots")
+    newest = snaps.agg(F.max("upto").alias("_upto"))  # exactly one row
+    base = (snaps.join(F.broadcast(newest), F.col("upto") == F.col("_upto"))
+            .select(*schema.fieldNames(), F.col("upto").alias("batch_id")))
+    later = (read_log(spark, log, schema)
+             .join(F.broadcast(newest), F.col("batch_id") > F.coalesce(F.col("_upto"), F.lit(-1)))
+             .select(*schema.fieldNames(), "batch_id"))
+    return base.unionByName(later)
+
+
+def write_snapshot(folded: DataFrame, log: str, upto: int) -> str:
+    """Store folded rows covering batches up to ``upto`` as a new snapshot."""
+    path = f"{log}_snapshots/upto={upto}"
+    folded.write.parquet(path)
+    return path
+
+
+def last_batch(spark: SparkSession, log: str, schema: T.StructType) -> int | None:
+    """The highest batch id present in a log (one number)."""
+    value = read_current(spark, log, schema).agg(F.max("batch_id")).first()[0]
+    return None if value is None else int(value)
+
+
 def run_stream(writer, checkpoint: str, trigger: dict | None = None):
     """Start a stream with a checkpoint; with the default trigger, drain what is available and stop."""
     trig = trigger or {"availableNow": True}
