@@ -229,3 +229,10 @@ def test_metrics_worked_example(spark):
     assert M.directional_accuracy(scored).first().direction == 50.0
     all4 = M.evaluate(scored).first()
     assert (round(all4.rmse, 6), round(all4.mae, 6), all4.direction) == (4.242641, 3.333333, 50.0)
+
+
+def test_no_keywords_match_nothing(spark):
+    kw = spark.createDataFrame([], schemas.KEYWORDS)
+    posts = spark.createDataFrame([("a", "Tesla (TSLA)")], "id string, title string")
+    assert P.match_tickers(posts, kw, ["id"]).count() == 0
+    assert P.match_keywords(posts, kw, ["id"]).columns == ["id", "keyword", "ticker"]

@@ -160,7 +160,8 @@ def match_keywords(df: DataFrame, keywords: DataFrame, keys: Sequence[str],
     kw = (keywords.select(F.lower("keyword").alias("_gram"), "keyword", "ticker")
           .where(F.length("_gram") > 0))
     if not lengths:
-        return df.select(*keys).limit(0).crossJoin(kw.select("keyword", "ticker").limit(0))
+        return df.select(*keys, F.lit(None).cast("string").alias("keyword"),
+                         F.lit(None).cast("string").alias("ticker")).where(F.lit(False))
     return (_title_grams(df, keys, lengths, title_col).join(_keyword_side(kw, rows), "_gram")
             .where(_first_occurrence())
             .select(*keys, "keyword", "ticker"))
@@ -180,7 +181,7 @@ def match_tickers(df: DataFrame, keywords: DataFrame, keys: Sequence[str],
     kw = (keywords.select(F.lower("keyword").alias("_gram"), "ticker")
           .where(F.length("_gram") > 0).distinct())
     if not lengths:
-        return df.select(*keys).limit(0).crossJoin(kw.select("ticker").limit(0))
+        return df.select(*keys, F.lit(None).cast("string").alias("ticker")).where(F.lit(False))
     names = kw.groupBy("ticker").agg(F.array_sort(F.collect_set("_gram")).alias("_names"))
     kw = kw.join(names, "ticker")
     first_found = F.element_at(F.filter("_names", lambda n: F.col("_t").contains(n)), 1)
