@@ -93,3 +93,18 @@ def test_results_do_not_depend_on_partitioning(spark, small):
     a = sorted(company_news(subs, kw).collect())
     b = sorted(company_news(subs.repartition(7), kw.repartition(3)).collect())
     assert a == b
+
+
+def test_row_at_both_paths_agree(spark, small, monkeypatch):
+    from tickertone.sources.tables import read_table
+
+    subs = read_table(spark, small, "submissions").select("id", "created", "retrieved_on")
+    order = [F.asc("created"), F.asc("id"), F.asc("retrieved_on")]
+    want = sorted(subs.collect(), key=lambda r: (r.created, r.id, r.retrieved_on))
+    for position in (0, 7, len(want) - 1, len(want)):
+        direct = O.row_at(subs, order, position).collect()
+        monkeypatch.setattr(O, "DIRECT_POSITION_LIMIT", 0)
+        numbered = O.row_at(subs, order, position).collect()
+        monkeypatch.undo()
+        expected = [want[position]] if position < len(want) else []
+        assert [tuple(r) for r in direct] == [tuple(r) for r in numbered] == [tuple(r) for r in expected]

@@ -126,3 +126,11 @@ def test_compaction_then_more_batches_equals_batch(spark, small, scratch, tmp_pa
     assert_same_rows(SPR.read_daily_closes(spark, scratch), con, SS.LIVE_PRICE_INGEST_SQL)
     assert_same_rows(SJ.read_daily_facts(spark, scratch), con, SS.LIVE_SENTIMENT_UPDATE_SQL)
     assert_same_rows(SP.read_daily_sentiment(spark, scratch), con, SS.STREAM_DAILY_SENTIMENT_SQL)
+
+
+def test_daily_sentiment_with_wide_lateness_drops_nothing(spark, small, split_topics, scratch):
+    con = duck_for(small)
+    kw = read_table(spark, small, "keywords")
+    SP.daily_sentiment(spark, _stream(spark, split_topics, "post_messages"), kw, scratch,
+                       lateness="3650 days")
+    assert_same_rows(SP.read_daily_sentiment(spark, scratch), con, SS.STREAM_DAILY_SENTIMENT_SQL)

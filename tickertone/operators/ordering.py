@@ -44,7 +44,17 @@ def top_rows(df: DataFrame, order: Sequence[Column], k: int, name: str = "row_nu
     return first.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
+# Positions below this are read from the ordered first rows (each task keeps
+# at most position + 1 rows); larger ones number the whole table instead.
+DIRECT_POSITION_LIMIT = 100_000
+
+
 def row_at(df: DataFrame, order: Sequence[Column], position: int) -> DataFrame:
     """The row at a zero-based ``position`` in ``order``; empty when past the end."""
-    numbered = global_row_number(df, order, "_rn")
+    if position < 0:
+        raise ValueError("position must be zero or more")
+    if position < DIRECT_POSITION_LIMIT:
+        numbered = top_rows(df, order, position + 1, "_rn")
+    else:
+        numbered = global_row_number(df, order, "_rn")
     return numbered.where(F.col("_rn") == position + 1).drop("_rn")
