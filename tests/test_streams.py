@@ -3,6 +3,8 @@
 import os
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from tests.helpers import assert_same_rows, duck_for, normalized
 from tickertone.plans import live_streams as SJ
@@ -134,3 +136,24 @@ def test_daily_sentiment_with_wide_lateness_drops_nothing(spark, small, split_to
     SP.daily_sentiment(spark, _stream(spark, split_topics, "post_messages"), kw, scratch,
                        lateness="3650 days")
     assert_same_rows(SP.read_daily_sentiment(spark, scratch), con, SS.STREAM_DAILY_SENTIMENT_SQL)
+
+
+def test_running_sentiment_compaction(spark, small, split_topics, scratch):
+    con = duck_for(small)
+    SP.running_sentiment(spark, _stream(spark, split_topics, "post_messages"), scratch)
+    assert SP.compact_running_sentiment(spark, scratch) is not None
+    assert_same_rows(SP.read_running_sentiment(spark, scratch), con, SS.STREAM_RUNNING_SENTIMENT_SQL)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(files=st.integers(1, 6), per_batch=st.integers(1, 3))
+def test_any_batching_equals_batch(spark, small, files, per_batch):
+    import tempfile
+
+    con = duck_for(small)
+    root = tempfile.mkdtemp(prefix="topic-")
+    read_table(spark, small, "post_messages").repartition(files).write.parquet(os.path.join(root, "t"))
+    out = tempfile.mkdtemp(prefix="run-")
+    stream = read_messages(spark, os.path.join(root, "t") + "/", "parquet", max_files_per_trigger=per_batch)
+    SP.daily_sentiment(spark, stream, read_table(spark, small, "keywords"), out)
+    assert_same_rows(SP.read_daily_sentiment(spark, out), con, SS.STREAM_DAILY_SENTIMENT_SQL)

@@ -77,6 +77,17 @@ def running_sentiment(spark: SparkSession, messages: DataFrame, out_dir: str, cl
     return run_stream(writer, f"{out_dir}/_checkpoints/running", trigger)
 
 
+def compact_running_sentiment(spark: SparkSession, out_dir: str) -> str | None:
+    """Snapshot the latest running totals up to the last stored batch."""
+    log = f"{out_dir}/running"
+    upto = last_batch(spark, log, RUNNING)
+    if upto is None:
+        return None
+    rows = read_current(spark, log, RUNNING)
+    last = rows.agg(F.max_by(F.struct("score_sum", "records"), "batch_id").alias("r"))
+    return write_snapshot(last.select("r.score_sum", "r.records"), log, upto)
+
+
 def read_running_sentiment(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest running result; before any record, one row of nulls and a zero count."""
     log = read_current(spark, f"{out_dir}/running", RUNNING)
