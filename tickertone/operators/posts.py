@@ -144,7 +144,7 @@ def _first_occurrence():
 
 
 def match_keywords(df: DataFrame, keywords: DataFrame, keys: Sequence[str],
-                   title_col: str = "title") -> DataFrame:
+                   title_col: str = "title", profile: tuple[int, list[int]] | None = None) -> DataFrame:
     """Pairs (keys..., keyword, ticker), one per keyword the lower-cased title contains.
 
     Matching is a substring test with no word boundary ('Arc' matches
@@ -153,10 +153,11 @@ def match_keywords(df: DataFrame, keywords: DataFrame, keys: Sequence[str],
     equi-joined to the lower-cased keywords: work grows with the text, not
     with text times keywords. The keyword side is broadcast when its row
     count is within ``KEYWORD_BROADCAST_ROWS`` and shuffle-joined beyond it.
-    ``keys`` are the columns carried to the output.
+    ``keys`` are the columns carried to the output; ``profile`` may pass a
+    ``keyword_profile`` computed earlier (a stream computes it once).
     """
     keys = list(keys)
-    rows, lengths = keyword_profile(keywords)
+    rows, lengths = profile or keyword_profile(keywords)
     kw = (keywords.select(F.lower("keyword").alias("_gram"), "keyword", "ticker")
           .where(F.length("_gram") > 0))
     if not lengths:
@@ -168,7 +169,7 @@ def match_keywords(df: DataFrame, keywords: DataFrame, keys: Sequence[str],
 
 
 def match_tickers(df: DataFrame, keywords: DataFrame, keys: Sequence[str],
-                  title_col: str = "title") -> DataFrame:
+                  title_col: str = "title", profile: tuple[int, list[int]] | None = None) -> DataFrame:
     """(keys..., ticker), one row per company the title names, however many of its keywords match.
 
     A (row, keyword) match is kept only when the keyword is the smallest of
@@ -177,7 +178,7 @@ def match_tickers(df: DataFrame, keywords: DataFrame, keys: Sequence[str],
     company has a handful of keywords, so the check is a short per-row scan.
     """
     keys = list(keys)
-    rows, lengths = keyword_profile(keywords)
+    rows, lengths = profile or keyword_profile(keywords)
     kw = (keywords.select(F.lower("keyword").alias("_gram"), "ticker")
           .where(F.length("_gram") > 0).distinct())
     if not lengths:

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tickertone.functions.columns import engagement_live, signed_live, squash
 from tickertone.functions.lexicon import default_classifier
 from tickertone.operators.live import valid_posts
-from tickertone.operators.posts import match_tickers
+from tickertone.operators.posts import keyword_profile, match_tickers
 from tickertone.sources.messages import decode_messages
 from tickertone.streaming.store import (
     ensure_log,
@@ -48,7 +48,7 @@ def scored_posts(messages: DataFrame, classifier=None) -> DataFrame:
                                                     "sentiment")))
 
 
-def routed_posts(scored: DataFrame, keywords: DataFrame) -> DataFrame:
+def routed_posts(scored: DataFrame, keywords: DataFrame, profile=None) -> DataFrame:
     """(ticker, day, signed_score) per record and company: the record's own ticker, or else
     each company whose keyword its title contains. Records with unreadable days drop."""
     day = F.try_to_date(F.col("created_date"), "yyyy-MM-dd")
@@ -56,7 +56,8 @@ def routed_posts(scored: DataFrame, keywords: DataFrame) -> DataFrame:
     base = base.where(F.col("day").isNotNull())
     own = base.where(F.col("ticker").isNotNull()).select("ticker", "day", "signed_score")
     untagged = base.where(F.col("ticker").isNull()).drop("ticker")
-    matched = match_tickers(untagged, keywords, RECORD_KEYS + ["day", "signed_score"]).select(
+    matched = match_tickers(untagged, keywords, RECORD_KEYS + ["day", "signed_score"],
+                            profile=profile).select(
         "ticker", "day", "signed_score")
     return own.unionByName(matched)
 
@@ -143,9 +144,10 @@ def score_updates(spark: SparkSession, messages: DataFrame, keywords: DataFrame,
     """
     log = f"{out_dir}/daily_scores"
     ensure_log(spark, log, DAILY)
+    profile = keyword_profile(keywords)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        routed = routed_posts(scored_posts(batch, classifier), keywords)
+        routed = routed_posts(scored_posts(batch, classifier), keywords, profile)
         partial = routed.groupBy("ticker", "day").agg(
             F.sum("signed_score").alias("score_sum"), F.count(F.lit(1)).alias("records"))
         write_batch(partial, log, batch_id)
