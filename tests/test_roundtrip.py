@@ -51,3 +51,24 @@ def test_price_messages_round_trip(spark, small, scratch):
             .withColumn("partition", F.lit(0)).withColumn("offset", F.lit(0).cast("bigint")))
     back = parse_price_messages(msgs, keep=()).select("ticker", "date", *BAR_MEASURES)
     assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
+
+
+def test_collected_posts_publish_and_parse_back(spark, small, scratch):
+    from tickertone.plans.posts import collect_posts
+
+    rows = collect_posts(spark, small, output_dir=scratch)
+    lines = spark.read.text(f"{scratch}/post_messages")
+    schema = ("ticker string, id string, title string, created_date string, ups bigint, "
+              "link_flair_text string, sum_coin bigint, score bigint")
+    back = lines.select(F.from_json("value", schema).alias("m")).select("m.*")
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
+
+
+def test_profile_has_every_section(spark, small, scratch):
+    from tickertone.plans.profile import profile_submissions
+
+    prof = profile_submissions(spark, small, output_dir=scratch)
+    sections = {r.section for r in prof.select("section").distinct().collect()}
+    assert sections == {"shape", "date_bounds", "flairs", "columns"}
+    shape = {r.statistic: r.number for r in prof.where("section = 'shape'").collect()}
+    assert shape == {"rows": float(read_table(spark, small, "submissions").count()), "columns": 17.0}
