@@ -113,3 +113,16 @@ def test_predictions_append_as_date_and_float(spark, scratch):
     got = store.read_predictions(spark, f"{scratch}/p")
     assert [f.dataType.simpleString() for f in got.schema.fields] == ["string", "date", "float"]
     assert got.count() == 2
+
+
+def test_registry_reuses_identical_fits_only(spark, scratch):
+    facts = _facts(spark, ("A",), 45)
+    first = FJ.train_and_store(spark, facts, f"{scratch}/a", SMALL)
+    again = FJ.train_and_store(spark, facts, f"{scratch}/b", SMALL)
+    assert again.inputFiles() == first.inputFiles()
+    assert [r.weights for r in again.collect()] == [r.weights for r in first.collect()]
+    changed = FJ.train_and_store(spark, facts.where("day > date'2024-01-01'"), f"{scratch}/c", SMALL)
+    assert changed.inputFiles() != first.inputFiles()
+    fresh = FJ.train_and_store(spark, facts, f"{scratch}/d", SMALL, reuse=False)
+    assert fresh.inputFiles() != first.inputFiles()
+    assert [r.weights for r in fresh.collect()] == [r.weights for r in first.collect()]

@@ -8,6 +8,9 @@ stored with its model; every later scaling of that ticker reuses them.
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from tickertone.operators import forecast as FC
 from tickertone.operators import metrics as M
 from tickertone.operators.lstm import ForecasterConfig
 from tickertone.plans.sentiment import facts_frame
-from tickertone.session import run_folder
+from tickertone.session import checkpoint_root, run_folder
 from tickertone.sources import store
 
 TRAIN_FRACTION = 0.8
@@ -55,10 +58,44 @@ def fit(facts: DataFrame, config: ForecasterConfig | None = None, profile: str =
     return FC.fit_forecasters(windows, bounds, config, profile)
 
 
+def facts_fingerprint(facts: DataFrame) -> str:
+    """A content fingerprint of the facts: row count plus order-free sums of 64-bit row hashes."""
+    h = F.xxhash64("ticker", "day", "close", "sentiment_index")
+    row = facts.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(h).alias("x"),
+                    F.sum((h % 1000000007).cast("decimal(38,0)")).alias("s")).first()
+    return f"{row['n']}-{(row['x'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}-{row['s'] or 0}"
+
+
 def train_and_store(spark: SparkSession, facts: DataFrame, out: str,
-                    config: ForecasterConfig | None = None, profile: str = "historical") -> DataFrame:
-    store.save_models(fit(facts, config, profile), f"{out}/models")
-    return store.load_models(spark, f"{out}/models")
+                    config: ForecasterConfig | None = None, profile: str = "historical",
+                    reuse: bool = True) -> DataFrame:
+    """Fit per-ticker models and store them; returns the stored table.
+
+    Training is deterministic (per-ticker seeds, inputs in day order), so
+    models are filed below the checkpoint root under a fingerprint of the
+    facts and the config. With ``reuse``, a job finding models for the same
+    facts and config loads them instead of fitting again.
+    """
+    cfg = config or ForecasterConfig()
+    digest = hashlib.sha256(f"{facts_fingerprint(facts)}|{cfg.to_json()}|{profile}".encode()).hexdigest()
+    path = f"{checkpoint_root(spark)}/model_registry/{digest[:32]}"
+    if not reuse:
+        path = f"{out}/models"
+    else:
+        try:
+            models = store.load_models(spark, path)
+            if models.limit(1).count() > 0:
+                return models
+        except AnalysisException:
+            pass
+    fitted = fit(facts, cfg, profile)
+    try:
+        store.save_models(fitted, path)
+    except AnalysisException:
+        # The registry entry exists but holds nothing usable: keep this fit in the job's folder.
+        path = f"{out}/models"
+        store.save_models(fitted, path)
+    return store.load_models(spark, path)
 
 
 def _historical(spark, tables_dir, out):
