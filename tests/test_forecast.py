@@ -126,3 +126,22 @@ def test_registry_reuses_identical_fits_only(spark, scratch):
     fresh = FJ.train_and_store(spark, facts, f"{scratch}/d", SMALL, reuse=False)
     assert fresh.inputFiles() != first.inputFiles()
     assert [r.weights for r in fresh.collect()] == [r.weights for r in first.collect()]
+
+
+def test_held_out_accuracy_beats_the_mean(spark):
+    rows = []
+    for i in range(220):
+        # A smooth made-up close series with a sentiment index leading it by a few days.
+        close = 50.0 + 10.0 * np.sin(i / 9.0)
+        rows.append(("S", dt.date(2023, 1, 1) + dt.timedelta(days=i), float(close), float(np.sin((i + 3) / 9.0))))
+    facts = spark.createDataFrame(rows, "ticker string, day date, close double, sentiment_index double")
+    cfg = lstm.ForecasterConfig(units=(16, 12), dropout=(0.0, 0.0), epochs=40, batch_size=16,
+                                learning_rate=0.01)
+    models = FJ.fit(facts, cfg)
+    scored = FJ.scored_test_rows(facts, models).collect()
+    actual = np.array([r.actual for r in scored])
+    predicted = np.array([r.predicted for r in scored])
+    model_rmse = float(np.sqrt(np.mean((actual - predicted) ** 2)))
+    mean_rmse = float(np.sqrt(np.mean((actual - actual.mean()) ** 2)))
+    assert len(scored) == 190 - int(0.8 * 190)
+    assert model_rmse < 0.5 * mean_rmse
