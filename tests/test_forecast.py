@@ -145,3 +145,14 @@ def test_held_out_accuracy_beats_the_mean(spark):
     mean_rmse = float(np.sqrt(np.mean((actual - actual.mean()) ** 2)))
     assert len(scored) == 190 - int(0.8 * 190)
     assert model_rmse < 0.5 * mean_rmse
+
+
+def test_backtest_folds_tile_the_later_windows(spark):
+    facts = _facts(spark, ("A", "B"), 90)  # 60 windows per ticker
+    out = FJ.backtest(facts, SMALL, folds=3, first_fraction=0.5).collect()
+    assert sorted((r.ticker, r.fold) for r in out) == [(t, k) for t in ("A", "B") for k in range(3)]
+    for t in ("A", "B"):
+        folds = sorted((r for r in out if r.ticker == t), key=lambda r: r.fold)
+        assert [r.train_windows for r in folds] == [30, 40, 50]
+        assert [r.test_windows for r in folds] == [10, 10, 10]
+        assert all(np.isfinite(r.rmse) and r.rmse >= r.mae for r in folds)

@@ -9,6 +9,7 @@ stored with its model; every later scaling of that ticker reuses them.
 from __future__ import annotations
 
 import hashlib
+from fractions import Fraction
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -193,3 +194,63 @@ def batch_predict_close(spark: SparkSession, tables_dir: str, output_dir: str |
     windows = FE.inference_windows(FE.minmax_scale(facts, FC.model_bounds(models)))
     store.append_predictions(FC.predict_windows(windows, models), f"{out}/predictions")
     return store.read_predictions(spark, f"{out}/predictions")
+
+
+def backtest(facts: DataFrame, config: ForecasterConfig | None = None, folds: int = 3,
+             first_fraction: float = 0.5, length: int = FE.WINDOW_LENGTH) -> DataFrame:
+    """Walk-forward evaluation: per ticker with m windows, fold k trains on the windows before
+    cut_k = floor((first_fraction + k * (1 - first_fraction) / folds) * m) and is scored on the
+    windows up to the next cut (the last fold runs to the end).
+
+    Each (ticker, fold) is scaled with bounds from its own training rows and fitted in its own
+    task. Returns ticker, fold, train_windows, test_windows and the four error metrics.
+    """
+    checkpoint_root(facts.sparkSession)
+    w = Window.partitionBy("ticker").orderBy("day")
+    n = F.count(F.lit(1)).over(Window.partitionBy("ticker"))
+    numbered = (facts.withColumn("_i", F.row_number().over(w) - 1)
+                .withColumn("_m", F.greatest(n - length, F.lit(0))))
+
+    ratio = Fraction(first_fraction).limit_denominator(10 ** 6)
+
+    def cut(k):
+        # floor(m * (first + k * (1 - first) / folds)) in exact integer arithmetic.
+        num = ratio.numerator * folds + k * (ratio.denominator - ratio.numerator)
+        return F.expr(f"(_m * {num}) div {ratio.denominator * folds}")
+
+    copies = numbered.select("*", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))).alias("fold"))
+    cuts = F.array(*[cut(k) for k in range(folds)] + [F.col("_m")])
+    copies = (copies.withColumn("_lo", F.element_at(cuts, F.col("fold") + 1))
+              .withColumn("_hi", F.element_at(cuts, F.col("fold") + 2))
+              .withColumn("key", F.concat_ws("#", "ticker", F.col("fold").cast("string"))))
+    keyed = copies.select(F.col("key").alias("ticker"), "day", "close", "sentiment_index", "_i", "_lo", "_hi")
+    bounds = FE.scaler_bounds(keyed.where(F.col("_i") < F.col("_lo") + length))
+    scaled = FE.minmax_scale(keyed.select("ticker", "day", "close", "sentiment_index"), bounds)
+    spans = keyed.select("ticker", "day", "_i", "_lo", "_hi")
+    windows = FE.training_windows(scaled, length).join(spans, ["ticker", "day"])
+    j = F.col("_i") - length
+    train = windows.where(j < F.col("_lo")).select("ticker", "day", "x", "y")
+    test = windows.where((j >= F.col("_lo")) & (j < F.col("_hi"))).select("ticker", "day", "x")
+    # Fitted once: the models are checkpointed before they are used.
+    models = FC.fit_forecasters(train, bounds, config).checkpoint(eager=True)
+    pred = FC.predict_windows(test, models)
+    prev = F.lag("close").over(Window.partitionBy("ticker").orderBy("day"))
+    actual = keyed.select("ticker", "day", F.col("close").alias("actual"), prev.alias("prev"))
+    scored = pred.join(actual, ["ticker", "day"]).select(
+        "ticker", "day", "actual", F.col("predicted_close").alias("predicted"), "prev")
+    metrics = M.evaluate(scored).withColumnRenamed("rows", "test_windows")
+    sizes = models.select("ticker", "train_windows")
+    parts = F.split("ticker", "#")
+    return (metrics.join(sizes, "ticker")
+            .select(parts[0].alias("ticker"), parts[1].cast("int").alias("fold"), "train_windows",
+                    "test_windows", "rmse", "mape", "mae", "direction"))
+
+
+def backtest_forecasters(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                         config: ForecasterConfig | None = None, folds: int = 3) -> DataFrame:
+    """Walk-forward evaluation of the forecaster per ticker over ``folds`` later blocks of windows."""
+    out = output_dir or run_folder(spark, "backtest_forecasters")
+    facts = _historical(spark, tables_dir, out)
+    result = backtest(facts, config, folds)
+    result.write.parquet(f"{out}/backtest")
+    return spark.read.parquet(f"{out}/backtest")
