@@ -108,3 +108,26 @@ def test_row_at_both_paths_agree(spark, small, monkeypatch):
         monkeypatch.undo()
         expected = [want[position]] if position < len(want) else []
         assert [tuple(r) for r in direct] == [tuple(r) for r in numbered] == [tuple(r) for r in expected]
+
+
+_alphabet = st.sampled_from(list("abcAB É é-$ ("))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(titles=st.lists(st.one_of(st.none(), st.text(_alphabet, max_size=12)), min_size=1, max_size=12),
+       names=st.lists(st.text(_alphabet, min_size=1, max_size=3), min_size=1, max_size=6, unique=True))
+def test_keyword_matching_equals_brute_force(spark, titles, names):
+    from tickertone.operators.posts import match_keywords, match_tickers
+
+    # Made-up keywords: each maps to one of two companies, so several keywords share a company.
+    kw_rows = [(k, "T" + str(i % 2)) for i, k in enumerate(names)]
+    kw = spark.createDataFrame(kw_rows, "keyword string, ticker string")
+    posts = spark.createDataFrame([(str(i), t) for i, t in enumerate(titles)], "id string, title string")
+    got_t = sorted((r.id, r.ticker) for r in match_tickers(posts, kw, ["id"]).collect())
+    got_k = sorted((r.id, r.keyword) for r in match_keywords(posts, kw, ["id"]).collect())
+    want_k = sorted((str(i), k) for i, t in enumerate(titles) if t
+                    for k, _ in kw_rows if k.lower() in t.lower())
+    want_t = sorted({(str(i), tk) for i, t in enumerate(titles) if t
+                     for k, tk in kw_rows if k.lower() in t.lower()})
+    assert got_k == want_k
+    assert got_t == want_t
