@@ -236,3 +236,13 @@ def test_no_keywords_match_nothing(spark):
     posts = spark.createDataFrame([("a", "Tesla (TSLA)")], "id string, title string")
     assert P.match_tickers(posts, kw, ["id"]).count() == 0
     assert P.match_keywords(posts, kw, ["id"]).columns == ["id", "keyword", "ticker"]
+
+
+def test_price_history_keeps_distinct_rows_only(spark):
+    cols = ", ".join(f"{m} double" for m in schemas.BAR_MEASURES)
+    base = [1.0] * len(schemas.BAR_MEASURES)
+    rows = [("T", "2024-01-02T00:00:00.000Z", *base), ("T", "2024-01-02T00:00:00.000Z", *base),
+            ("T", "2024-01-02", *base), ("T", "2024-01-09T00:00:00.000Z", *base), ("U", "2024-01-02", *base)]
+    bars = spark.createDataFrame(rows, f"ticker string, date string, {cols}")
+    got = PR.price_history(bars, D(2024, 1, 1), D(2024, 1, 5), tickers=["T"])
+    assert got.count() == 2 and {r.day for r in got.collect()} == {D(2024, 1, 2)}

@@ -16,10 +16,10 @@ from tickertone.functions.columns import (
     signed_live,
     squash,
 )
-from tickertone.functions.lexicon import LexiconClassifier, default_classifier
+from tickertone.functions.lexicon import LexiconClassifier, ModelClassifier, default_classifier
 
 __all__ = [
     "award_coins", "bar_day", "day_text", "engagement_historical", "engagement_live",
     "epoch_to_day", "parse_day", "signed_historical", "signed_live", "squash",
-    "LexiconClassifier", "default_classifier",
+    "LexiconClassifier", "ModelClassifier", "default_classifier",
 ]

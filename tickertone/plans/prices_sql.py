@@ -10,7 +10,7 @@ SELECT_CLOSE_SQL = f"SELECT ticker, {BAR_DAY} AS day, close FROM price_bars"
 
 PARSE_DAY_SQL = f"SELECT ticker, date, {BAR_DAY} AS day FROM price_bars"
 
-PRICE_HISTORY_SQL = f"""SELECT DISTINCT ticker, {BAR_DAY} AS day, {MEASURES} FROM (
+PRICE_HISTORY_SQL = f"""SELECT ticker, {BAR_DAY} AS day, {MEASURES} FROM (
   SELECT DISTINCT * FROM price_bars) WHERE {BAR_DAY} BETWEEN DATE '2021-02-03' AND DATE '2023-12-31'"""
 
 LOOKBACK_BOUNDS_SQL = f"""SELECT (max({BAR_DAY}) - INTERVAL 1095 DAY)::DATE AS start_day,
