@@ -51,9 +51,10 @@ def facts_frame(spark: SparkSession, tables_dir: str, classifier=None,
     return index.join(closes, ["ticker", "day"]).select("ticker", "day", "close", "sentiment_index")
 
 
-def sentiment_price_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sentiment_price_facts(spark: SparkSession, tables_dir: str, classifier=None,
+                          start=S.DEFAULT_START, end=S.DEFAULT_END) -> DataFrame:
     """For each ticker and trading day, the news sentiment index and the close."""
-    return facts_frame(spark, tables_dir)
+    return facts_frame(spark, tables_dir, classifier, start, end)
 
 
 def company_news_extract(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -80,9 +81,11 @@ def fill_calendar(spark: SparkSession, tables_dir: str, start=None, end=None) ->
     return S.fill_calendar(daily_mean_score(spark, tables_dir), start, end)
 
 
-def zero_score_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+def zero_score_share(spark: SparkSession, tables_dir: str, classifier=None,
+                     start=S.DEFAULT_START, end=S.DEFAULT_END) -> DataFrame:
     """Percent of calendar days whose daily score is zero, per company."""
-    index = S.historical_index(_subs(spark, tables_dir), _keywords(spark, tables_dir))
+    index = S.historical_index(_subs(spark, tables_dir), _keywords(spark, tables_dir),
+                               classifier, start, end)
     return S.zero_score_share(index)
 
 
@@ -124,9 +127,11 @@ def apply_scores(facts: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 
-def write_ticker_csv(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def write_ticker_csv(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                     classifier=None, start=S.DEFAULT_START, end=S.DEFAULT_END) -> DataFrame:
     """Write the daily sentiment index as one headered CSV set per ticker and read the sets back."""
-    index = S.historical_index(_subs(spark, tables_dir), _keywords(spark, tables_dir))
+    index = S.historical_index(_subs(spark, tables_dir), _keywords(spark, tables_dir),
+                               classifier, start, end)
     out = output_dir or run_folder(spark, "write_ticker_csv")
     write_csv_sets(index, f"{out}/daily_sentiment_csv", sort_cols=["day"])
     return read_csv_sets(spark, f"{out}/daily_sentiment_csv", schemas.DAILY_SENTIMENT)
