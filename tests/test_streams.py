@@ -157,3 +157,14 @@ def test_any_batching_equals_batch(spark, small, files, per_batch):
     stream = read_messages(spark, os.path.join(root, "t") + "/", "parquet", max_files_per_trigger=per_batch)
     SP.daily_sentiment(spark, stream, read_table(spark, small, "keywords"), out)
     assert_same_rows(SP.read_daily_sentiment(spark, out), con, SS.STREAM_DAILY_SENTIMENT_SQL)
+
+
+def test_automatic_compaction_matches_batch(spark, small, split_topics, scratch):
+    con = duck_for(small)
+    kw = read_table(spark, small, "keywords")
+    for _ in range(2):
+        SPR.ingest_prices(spark, _stream(spark, split_topics, "price_messages"), scratch, compact_every=2)
+        SP.score_updates(spark, _stream(spark, split_topics, "post_messages"), kw, scratch, compact_every=2)
+    assert len(os.listdir(f"{scratch}/daily_facts_snapshots")) >= 2
+    assert_same_rows(SPR.read_daily_closes(spark, scratch), con, SS.LIVE_PRICE_INGEST_SQL)
+    assert_same_rows(SJ.read_daily_facts(spark, scratch), con, SS.LIVE_SENTIMENT_UPDATE_SQL)

@@ -12,6 +12,7 @@ from tickertone.operators.live import valid_posts
 from tickertone.operators.posts import keyword_profile, match_tickers
 from tickertone.sources.messages import decode_messages
 from tickertone.streaming.store import (
+    due,
     ensure_log,
     last_batch,
     read_current,
@@ -67,7 +68,7 @@ def running_sentiment(spark: SparkSession, messages: DataFrame, out_dir: str, cl
     """Running mean of the signed score over every valid record, re-emitted whole each batch.
 
     A global streaming aggregation in complete mode; its sum and count live in
-    the checkpointed state store. Each batch's result replaces its own folder.
+    the checkpointed state store. Each batch's result lands in its own attempt folder.
     """
     log = f"{out_dir}/running"
     ensure_log(spark, log, RUNNING)
@@ -136,11 +137,12 @@ def read_daily_sentiment(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def score_updates(spark: SparkSession, messages: DataFrame, keywords: DataFrame, out_dir: str,
-                  classifier=None, trigger: dict | None = None):
+                  classifier=None, trigger: dict | None = None, compact_every: int | None = 500):
     """Store each micro-batch's daily score sums and counts, so updates can be reapplied.
 
-    Batches write under their batch id, so a replay after a restart replaces
-    its own partial sums and no record counts twice.
+    Batches write under their batch id, so a replay after a restart adds no
+    second copy and no record counts twice. Every ``compact_every`` batches the
+    partial sums are folded into a snapshot.
     """
     log = f"{out_dir}/daily_scores"
     ensure_log(spark, log, DAILY)
@@ -151,6 +153,8 @@ def score_updates(spark: SparkSession, messages: DataFrame, keywords: DataFrame,
         partial = routed.groupBy("ticker", "day").agg(
             F.sum("signed_score").alias("score_sum"), F.count(F.lit(1)).alias("records"))
         write_batch(partial, log, batch_id)
+        if due(batch_id, compact_every):
+            compact_daily_scores(spark, out_dir)
 
     writer = messages.writeStream.foreachBatch(store)
     return run_stream(writer, f"{out_dir}/_checkpoints/daily_scores", trigger)

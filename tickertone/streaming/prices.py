@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from tickertone.functions.columns import bar_day
 from tickertone.schemas import BAR
 from tickertone.streaming.store import (
+    due,
     ensure_log,
     last_batch,
     latest_by,
@@ -72,14 +73,16 @@ def append_price_stream(spark: SparkSession, messages: DataFrame, out_dir: str,
     return run_stream(writer, f"{out_dir}/_checkpoints/bars", trigger)
 
 
-def ingest_prices(spark: SparkSession, messages: DataFrame, out_dir: str, trigger: dict | None = None):
+def ingest_prices(spark: SparkSession, messages: DataFrame, out_dir: str, trigger: dict | None = None,
+                  compact_every: int | None = 500):
     """Upsert daily closes into ``daily_facts``, quarantining rejected records.
 
     Each micro-batch keeps, per (ticker, day), its last delivery (greatest
     timestamp, then partition, then offset) and writes it to the facts log
     under its batch id; ``read_daily_closes`` resolves the log the same way
     across batches. Rejected records go to ``quarantine`` with their topic,
-    partition and offset.
+    partition and offset. Every ``compact_every`` batches the facts log is
+    compacted into a snapshot, so reads stay cheap on a long-running stream.
     """
     facts_log, quarantine = f"{out_dir}/daily_facts", f"{out_dir}/quarantine"
     ensure_log(spark, facts_log, FACT_LOG)
@@ -93,6 +96,8 @@ def ingest_prices(spark: SparkSession, messages: DataFrame, out_dir: str, trigge
         write_batch(latest.select(*[f.name for f in FACT_LOG.fields]), facts_log, batch_id)
         write_batch(rejected, quarantine, batch_id)
         batch.unpersist()
+        if due(batch_id, compact_every):
+            compact_daily_facts(spark, out_dir)
 
     writer = messages.writeStream.foreachBatch(upsert)
     return run_stream(writer, f"{out_dir}/_checkpoints/daily_facts", trigger)

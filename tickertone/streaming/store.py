@@ -42,10 +42,13 @@ def read_log(spark: SparkSession, log: str, schema: T.StructType) -> DataFrame:
 
 def read_current(spark: SparkSession, log: str, schema: T.StructType) -> DataFrame:
     """The newest snapshot's rows (as batch ``upto``) plus every batch written after it."""
-    snaps = spark.read.schema(T.StructType(list(schema.fields) + [T.StructField("upto", T.LongType())])
-                              ).parquet(f"{log}_snapshots")
-    newest = snaps.agg(F.max("upto").alias("_upto"))  # exactly one row
-    base = (snaps.join(F.broadcast(newest), F.col("upto") == F.col("_upto"))
+    snap_schema = T.StructType(list(schema.fields) + [T.StructField("upto", T.LongType()),
+                                                      T.StructField("attempt", T.StringType())])
+    snaps = spark.read.schema(snap_schema).parquet(f"{log}_snapshots")
+    newest = snaps.agg(F.max(F.struct("upto", "attempt")).alias("_n")).select(
+        F.col("_n.upto").alias("_upto"), F.col("_n.attempt").alias("_attempt"))  # exactly one row
+    base = (snaps.join(F.broadcast(newest), (F.col("upto") == F.col("_upto"))
+                       & (F.col("attempt") == F.col("_attempt")))
             .select(*schema.fieldNames(), F.col("upto").alias("batch_id")))
     later = (read_log(spark, log, schema)
              .join(F.broadcast(newest), F.col("batch_id") > F.coalesce(F.col("_upto"), F.lit(-1)))
@@ -54,12 +57,17 @@ def read_current(spark: SparkSession, log: str, schema: T.StructType) -> DataFra
 
 
 def write_snapshot(folded: DataFrame, log: str, upto: int) -> str:
-    """Store folded rows covering batches up to ``upto`` as a new snapshot."""
-    path = f"{log}_snapshots/upto={upto}"
+    """Store folded rows covering batches up to ``upto`` as a new snapshot attempt."""
+    path = f"{log}_snapshots/upto={upto}/attempt={uuid.uuid4().hex}"
     folded.write.parquet(path)
     return path
 
 
+def due(batch_id: int, every: int | None) -> bool:
+    """Whether a micro-batch should compact its log afterwards (every ``every`` batches)."""
+    return bool(every) and (batch_id + 1) % every == 0
+
+
 def last_batch(spark: SparkSession, log: str, schema: T.StructType) -> int | None:
     """The highest batch id present in a log (one number)."""
     value = read_current(spark, log, schema).agg(F.max("batch_id")).first()[0]
