@@ -72,3 +72,22 @@ def test_profile_has_every_section(spark, small, scratch):
     assert sections == {"shape", "date_bounds", "flairs", "columns"}
     shape = {r.statistic: r.number for r in prof.where("section = 'shape'").collect()}
     assert shape == {"rows": float(read_table(spark, small, "submissions").count()), "columns": 17.0}
+
+
+def test_company_export_is_newest_first_per_ticker(spark, small, scratch):
+    import csv
+    import glob
+
+    from tickertone.plans.sentiment import company_news_extract
+
+    company_news_extract(spark, small, output_dir=scratch)
+    folders = sorted(glob.glob(f"{scratch}/company_news_csv/ticker=*"))
+    assert folders
+    for folder in folders:
+        days = []
+        for part in sorted(glob.glob(f"{folder}/part-*.csv")):
+            with open(part, newline="", encoding="utf-8") as fh:
+                rows = list(csv.reader(fh))
+            assert rows[0][:2] == ["id", "title"]
+            days += [r[2] for r in rows[1:]]
+        assert days == sorted(days, reverse=True)
