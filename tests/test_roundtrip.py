@@ -91,3 +91,18 @@ def test_company_export_is_newest_first_per_ticker(spark, small, scratch):
             assert rows[0][:2] == ["id", "title"]
             days += [r[2] for r in rows[1:]]
         assert days == sorted(days, reverse=True)
+
+
+def test_historical_index_stores_table_and_csv_sets(spark, small, scratch):
+    import glob
+
+    from tickertone.plans.sentiment import historical_sentiment_index
+
+    index = historical_sentiment_index(spark, small, output_dir=scratch)
+    tickers = {r.ticker for r in read_table(spark, small, "keywords").select("ticker").distinct().collect()}
+    assert {r.ticker for r in index.select("ticker").distinct().collect()} == tickers
+    folders = {p.split("ticker=")[1] for p in glob.glob(f"{scratch}/daily_sentiment_csv/ticker=*")}
+    assert folders == tickers
+    first = sorted(glob.glob(f"{scratch}/daily_sentiment_csv/ticker=*/part-*.csv"))[0]
+    with open(first, encoding="utf-8") as fh:
+        assert fh.readline().strip() == "day,overall_score,sentiment_index"
