@@ -246,3 +246,19 @@ def test_price_history_keeps_distinct_rows_only(spark):
     bars = spark.createDataFrame(rows, f"ticker string, date string, {cols}")
     got = PR.price_history(bars, D(2024, 1, 1), D(2024, 1, 5), tickers=["T"])
     assert got.count() == 2 and {r.day for r in got.collect()} == {D(2024, 1, 2)}
+
+
+def test_correlation_finds_a_perfect_lead(spark):
+    from tickertone.operators.analysis import sentiment_return_correlation
+
+    closes = [100.0]
+    for i in range(40):
+        closes.append(closes[-1] * (1.0 + 0.01 * ((i * 7) % 5 - 2)))
+    rows = []
+    for i in range(40):
+        ret = closes[i + 1] / closes[i] - 1.0
+        rows.append(("T", D(2024, 1, 1) + dt.timedelta(days=i), closes[i], ret))
+    facts = spark.createDataFrame(rows, "ticker string, day date, close double, sentiment_index double")
+    got = {r.lag: r for r in sentiment_return_correlation(facts, max_lag=2).collect()}
+    assert got[0].correlation == pytest.approx(1.0) and got[0].pairs == 39
+    assert got[1].pairs == 38 and abs(got[1].correlation) < 1.0
