@@ -262,3 +262,13 @@ def test_correlation_finds_a_perfect_lead(spark):
     got = {r.lag: r for r in sentiment_return_correlation(facts, max_lag=2).collect()}
     assert got[0].correlation == pytest.approx(1.0) and got[0].pairs == 39
     assert got[1].pairs == 38 and abs(got[1].correlation) < 1.0
+
+
+def test_order_by_day_both_directions(spark):
+    closes = spark.createDataFrame(
+        [("T", D(2024, 1, d), float(d)) for d in (3, 1, 2)] + [("U", D(2024, 1, 5), 9.0)],
+        "ticker string, day date, close double")
+    up = {(r.ticker, r.day.day): r.seq for r in PR.order_by_day(closes).collect()}
+    down = {(r.ticker, r.day.day): r.seq for r in PR.order_by_day(closes, ascending=False).collect()}
+    assert up == {("T", 1): 1, ("T", 2): 2, ("T", 3): 3, ("U", 5): 1}
+    assert down == {("T", 1): 3, ("T", 2): 2, ("T", 3): 1, ("U", 5): 1}
