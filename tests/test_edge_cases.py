@@ -272,3 +272,13 @@ def test_order_by_day_both_directions(spark):
     down = {(r.ticker, r.day.day): r.seq for r in PR.order_by_day(closes, ascending=False).collect()}
     assert up == {("T", 1): 1, ("T", 2): 2, ("T", 3): 3, ("U", 5): 1}
     assert down == {("T", 1): 3, ("T", 2): 2, ("T", 3): 1, ("U", 5): 1}
+
+
+def test_rank_top_k_is_the_head_of_the_full_ranking(spark, small):
+    from tickertone.sources.tables import read_table
+
+    subs = read_table(spark, small, "submissions")
+    full = sorted(P.rank_by_upvotes(subs).collect(), key=lambda r: r["rank"])
+    top = sorted(P.rank_by_upvotes(subs, k=7).collect(), key=lambda r: r["rank"])
+    assert [tuple(r) for r in top] == [tuple(r) for r in full[:7]]
+    assert [r["rank"] for r in full] == list(range(1, len(full) + 1))
