@@ -282,3 +282,14 @@ def test_rank_top_k_is_the_head_of_the_full_ranking(spark, small):
     top = sorted(P.rank_by_upvotes(subs, k=7).collect(), key=lambda r: r["rank"])
     assert [tuple(r) for r in top] == [tuple(r) for r in full[:7]]
     assert [r["rank"] for r in full] == list(range(1, len(full) + 1))
+
+
+def test_daily_fetch_is_a_zero_day_lookback(spark, small):
+    from tickertone.sources.tables import read_table
+
+    bars = read_table(spark, small, "price_bars")
+    bounds = PR.lookback_frame(bars, "2023-06-01", days=0).first()
+    assert bounds.start_day == bounds.end_day == D(2023, 6, 1)
+    fetched = PR.fetch_bars(bars, as_of="2023-06-01", days=0)
+    assert {r.date[:10] for r in fetched.collect()} <= {"2023-06-01"}
+    assert fetched.count() == bars.where("date LIKE '2023-06-01%'").dropDuplicates().count()
