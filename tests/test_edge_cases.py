@@ -293,3 +293,10 @@ def test_daily_fetch_is_a_zero_day_lookback(spark, small):
     fetched = PR.fetch_bars(bars, as_of="2023-06-01", days=0)
     assert {r.date[:10] for r in fetched.collect()} <= {"2023-06-01"}
     assert fetched.count() == bars.where("date LIKE '2023-06-01%'").dropDuplicates().count()
+
+
+def test_flair_match_is_exact(spark):
+    flairs = ["News", "news", "News ", "DD", "DD 📊", None]
+    df = spark.createDataFrame([(str(i), f) for i, f in enumerate(flairs)], "id string, link_flair_text string")
+    assert [r.id for r in P.filter_flair(df).collect()] == ["0"]
+    assert [r.id for r in P.filter_flair(df, "DD").collect()] == ["3"]
