@@ -300,3 +300,14 @@ def test_flair_match_is_exact(spark):
     df = spark.createDataFrame([(str(i), f) for i, f in enumerate(flairs)], "id string, link_flair_text string")
     assert [r.id for r in P.filter_flair(df).collect()] == ["0"]
     assert [r.id for r in P.filter_flair(df, "DD").collect()] == ["3"]
+
+
+def test_label_counts_add_up_to_the_export(spark, small):
+    from tickertone.functions.lexicon import with_labels
+    from tickertone.sources.tables import read_table
+
+    news = P.company_news(read_table(spark, small, "submissions"), read_table(spark, small, "keywords"))
+    labelled = with_labels(news, None)
+    counts = S.label_counts(labelled).collect()
+    assert sum(r.posts for r in counts) == labelled.where("sentiment IS NOT NULL").count()
+    assert {r.sentiment for r in counts} <= {"positive", "negative", "neutral"}
