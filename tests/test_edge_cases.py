@@ -311,3 +311,17 @@ def test_label_counts_add_up_to_the_export(spark, small):
     counts = S.label_counts(labelled).collect()
     assert sum(r.posts for r in counts) == labelled.where("sentiment IS NOT NULL").count()
     assert {r.sentiment for r in counts} <= {"positive", "negative", "neutral"}
+
+
+def test_post_message_fields_fail_alone(spark):
+    from tickertone.operators.live import parse_post_messages, valid_posts
+
+    # Made-up post records: a string-typed ups, a null title, broken JSON, an empty value, an array.
+    values = ['{"title": "a", "ups": "5", "score": 3, "sum_coin": 1, "created_date": "2024-01-02"}',
+              '{"title": null, "ups": 1}', '{"title": "b", "ups": 2', "", "[1]"]
+    msgs = spark.createDataFrame([(v.encode(), i, i) for i, v in enumerate(values)],
+                                 "value binary, partition int, offset bigint")
+    parsed = {r.offset: r for r in parse_post_messages(msgs, keep=()).collect()}
+    assert sorted(parsed) == [0, 1]
+    assert (parsed[0].title, parsed[0].ups, parsed[0].score, parsed[0].sum_coin) == ("a", None, 3, 1)
+    assert [r.offset for r in valid_posts(msgs, keep=()).collect()] == [0]
