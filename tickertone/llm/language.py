@@ -15,7 +15,7 @@ from tickertone.llm.common import Remembered, bounded_sample, map_rows, texts
 LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 5
 TRAINING_ROWS = 20_000
-MAX_WORDS = 50_000
+MAX_WORDS = 20_000
 SMOOTHING = 0.1
 UNDETERMINED = "und"
 

@@ -19,7 +19,8 @@ SIZE = 1 << 16
 TRAINING_ROWS = 10_000
 FEW_WORDS = 20
 KEPT = "quality_score >= 0.5"
-CAPITALS, SYMBOLS, MARKS, ENDS = 1, 2, 4, 8
+FLAGS = CAPITALS, SYMBOLS, MARKS, ENDS, UNUSUAL = 1, 2, 4, 8, 16
+PROSE = re.compile(r"[(\"'“„«¿¡]*[^\W\d_]+(['’-][^\W\d_]+)*[\"'”“»)]*[.,;:!?]?[\"'”“»)]*|[$€£]?\d[\d.,:%]*")
 SYMBOL_RUN = re.compile(r"[^\w\s.]{2,}|\.{4,}")
 RUNS = re.compile(r"(.)\1+")
 
@@ -28,21 +29,22 @@ def word_shape(word: str) -> int:
     """Flags of one word, and above them the hash of its pattern of letters, digits and other characters."""
     flags = (CAPITALS * (len(word) > 1 and word.isupper()) | SYMBOLS * bool(SYMBOL_RUN.search(word))
              | MARKS * (not any(map(str.isalnum, word))) | ENDS * (word[-1] in ".!?。।؟"))
+    flags |= UNUSUAL * bool(flags & CAPITALS or not PROSE.fullmatch(word))
     pattern = "".join("X" if c.isupper() else "x" if c.isalpha() else "9" if c.isdigit() else c for c in word[:64])
-    return bucket(RUNS.sub(r"\1", pattern)[:12], SIZE) << 4 | flags
+    return bucket(RUNS.sub(r"\1", pattern)[:12], SIZE) << len(FLAGS) | flags
 
 
 def measures(words: list[str], shapes: np.ndarray) -> np.ndarray:
-    """Shares of a text's words: repeats of the word before, distinct ones (by root), capitals, symbols, marks, ends."""
+    """Shares of a text's words: repeats of the word before, variety, capitals, symbols, marks, ends, unusual forms."""
     n = len(words)
     repeats = sum(map(str.__eq__, words, words[1:])) / max(1, n - 1)
     variety = len(set(words)) / n ** 0.5
-    return np.array([repeats, variety, *(np.count_nonzero(shapes & f) / n for f in (CAPITALS, SYMBOLS, MARKS, ENDS))])
+    return np.array([repeats, variety, *(np.count_nonzero(shapes & f) / n for f in FLAGS)])
 
 
 # For each measure, the value beyond which its labeller calls a text bad, and the one up to which it calls it good.
-BAD_ABOVE = np.array([0.2, np.inf, 0.5, 0.25, 0.08, 0.6])
-GOOD_BELOW = np.array([0.1, np.inf, 0.25, 0.1, 0.04, 0.4])
+BAD_ABOVE = np.array([0.2, np.inf, 0.5, 0.25, 0.08, 0.6, 0.3])
+GOOD_BELOW = np.array([0.1, np.inf, 0.25, 0.1, 0.04, 0.4, 0.15])
 VARIETY = 1
 BAD_VARIETY, GOOD_VARIETY = 2.0, 3.0
 STEPS = np.array([0.0, 0.01, 0.03, 0.1, 0.2, 0.4, 0.7, 1.5, 3.0, 6.0])
@@ -54,7 +56,7 @@ def votes(values: np.ndarray, words: int) -> str:
     letters[VARIETY] = "b" if values[VARIETY] < BAD_VARIETY else "g" if values[VARIETY] > GOOD_VARIETY else "-"
     if words < FEW_WORDS:
         letters[:2] = "-"
-        letters[-1] = "-"
+        letters[2 + FLAGS.index(ENDS)] = "-"
     return "".join(letters)
 
 
@@ -65,7 +67,7 @@ def profile(text: str, shapes: Remembered) -> tuple[str, np.ndarray]:
         return "-" * len(BAD_ABOVE), np.zeros(0, np.int64)
     found = np.fromiter(map(shapes.__getitem__, words), np.int64, len(words))
     values = measures(words, found)
-    kinds, counts = np.unique(found >> 4, return_counts=True)
+    kinds, counts = np.unique(found >> len(FLAGS), return_counts=True)
     binned = np.searchsorted(STEPS, counts / len(words))
     features = np.concatenate([np.searchsorted(STEPS, values) + 16 * np.arange(len(values)),
                                (kinds * 31 + binned * 8191) % (SIZE - 256) + 256])
