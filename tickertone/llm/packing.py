@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 import zlib
@@ -10,6 +11,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,6 +24,8 @@ GROUP_PIECES = 50_000
 EXCHANGES = 2
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, spread int"
 PLACED = f"{PIECES}, sequence_id long, offset long, free int, bins long, bound long"
+# How the byte-level tokenizer splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DOUBLE_SPACE = re.compile(r"\s\s")
 
 
@@ -30,18 +34,25 @@ class TokenIds:
 
     The byte-level tokenizer never joins characters across a single space, so a
     text is the sum of its words with the space before them. Texts with runs of
-    white space or special tokens are encoded as a whole.
+    white space or special tokens are encoded as a whole. Beside the tokenizer's JSON file
+    stands its vocabulary as a rank file, from which single words are encoded faster.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words = Remembered(self.encode)
+        with open(path.removesuffix(".json") + ".tiktoken", "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.plain = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.words = Remembered(self.encode_word)
 
     def encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def encode_word(self, word: str) -> bytes:
+        return array("I", self.plain.encode_ordinary(word)).tobytes()
+
     def of_text(self, text: str) -> bytes:
         if DOUBLE_SPACE.search(text) or any(s in text for s in self.special):
             return self.encode(text)
