@@ -35,11 +35,15 @@ def word_shape(word: str) -> int:
 
 
 def measures(words: list[str], shapes: np.ndarray) -> np.ndarray:
-    """Shares of a text's words: repeats of the word before, variety, capitals, symbols, marks, ends, unusual forms."""
+    """Shares of a text's words: repeats of the word before, variety, capitals, symbols, marks, ends.
+
+    The last one overlaps with most others: words of unusual form, or repeated.
+    """
     n = len(words)
     repeats = sum(map(str.__eq__, words, words[1:])) / max(1, n - 1)
     variety = len(set(words)) / n ** 0.5
-    return np.array([repeats, variety, *(np.count_nonzero(shapes & f) / n for f in FLAGS)])
+    *shares, unusual = (np.count_nonzero(shapes & f) / n for f in FLAGS)
+    return np.array([repeats, variety, *shares, unusual + repeats])
 
 
 # For each measure, the value beyond which its labeller calls a text bad, and the one up to which it calls it good.

@@ -48,7 +48,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
     In every text that names a group, the names are swapped for others and the change of its score is penalized.
     """
     chosen = bounded_sample(labels.where("toxic is not null"), training_rows, "doc_id", "toxic")
-    rows = docs.join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id")  # no more rows than the bound
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id")  # no more rows than the bound
 
     def columns(batch, known):
         plain, swapped = [], []
