@@ -114,12 +114,6 @@ def test_scores_never_insert_and_are_idempotent(spark):
                                                      sentiment_index=0.5)]
 
 
-def test_saturday_sentiment_without_price_is_dropped(spark):
-    index = spark.createDataFrame([("T", D(2024, 1, 6), 0.4)], "ticker string, day date, sentiment_index double")
-    closes = spark.createDataFrame([("T", D(2024, 1, 5), 10.0)], "ticker string, day date, close double")
-    assert index.join(closes, ["ticker", "day"]).count() == 0
-
-
 def test_price_message_shapes(spark):
     # Made-up price records: one object, an array of two, an empty array, broken text.
     values = ['{"date": "2024-01-02T00:00:00.000Z", "close": 1}',
@@ -325,3 +319,39 @@ def test_post_message_fields_fail_alone(spark):
     assert sorted(parsed) == [0, 1]
     assert (parsed[0].title, parsed[0].ups, parsed[0].score, parsed[0].sum_coin) == ("a", None, 3, 1)
     assert [r.offset for r in valid_posts(msgs, keep=()).collect()] == [0]
+
+
+def test_messages_parse_strictly(spark):
+    """Bytes made up for the test: wrong types, trailing text, invalid UTF-8, a bad array element."""
+    from tickertone.operators.live import parse_post_messages
+    from tickertone.operators.prices import parse_price_messages
+
+    values = [b'{"title": 123, "ups": 5}', b'{"title": "x"} trailing', b'{"title": "\xff"}', b'{"title": "x"}, {}', b'[]', b'']
+    frame = spark.createDataFrame([(0, i, None, bytearray(v)) for i, v in enumerate(values)],
+                                  "partition int, offset long, key binary, value binary")
+    assert [(r.offset, r.title, r.ups) for r in parse_post_messages(frame).collect()] == [(0, None, 5)]
+    bars = [b'[1, {"close": 2.5}]', b'{"close": 3.0}', b'[{"close": 2.5}] more', b'[{"date": "\xff"}]', b'[]']
+    frame = spark.createDataFrame([(0, i, None, bytearray(v)) for i, v in enumerate(bars)],
+                                  "partition int, offset long, key binary, value binary")
+    got = sorted((r.offset, r.position, r.close) for r in parse_price_messages(frame).where("close is not null").collect())
+    assert got == [(0, 1, 2.5), (1, 0, 3.0)]
+
+
+def test_days_with_trailing_text_are_unreadable(spark):
+    from tickertone.functions.columns import parse_day
+
+    texts = ["2024-01-02", "2024-01-02T00:00:00.000Z", "2024-01-02T23:30:00-05:00", "2024-01-02garbage", "2024-02-30", None]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "date string").select(parse_day("date")).collect()]
+    assert [str(d) if d else None for d in got] == ["2024-01-02"] * 3 + [None] * 3
+
+
+def test_current_crawl_decides_flair_and_day(spark):
+    """Crawls made up for the test: the later one changed the flair or the day."""
+    from tickertone.operators.posts import rank_by_upvotes
+
+    columns = ("id string, retrieved_on long, score long, num_comments long, title string, link_flair_text string, "
+               "all_awardings array<struct<coin_price: bigint, count: bigint>>, subreddit string, created long, ups long, "
+               "total_awards_received long")
+    rows = [("a", at, 1, 0, "t", flair, [], "s", 0, 1, 0) for at, flair in ((1, "DD"), (2, "News"))]
+    rows += [("b", at, 1, 0, "t", flair, [], "s", 0, 1, 0) for at, flair in ((1, "News"), (2, "DD"))]
+    assert [r.id for r in rank_by_upvotes(spark.createDataFrame(rows, columns)).collect()] == ["b"]

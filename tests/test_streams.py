@@ -34,8 +34,8 @@ def test_price_upsert_over_batches_and_restart(spark, small, split_topics, scrat
         SPR.ingest_prices(spark, _stream(spark, split_topics, "price_messages"), scratch)
     facts = SPR.read_daily_closes(spark, scratch).select("ticker", "day", "close")
     assert_same_rows(facts, con, SS.LIVE_PRICE_INGEST_SQL)
-    log_batches = spark.read.parquet(f"{scratch}/daily_facts").select("batch_id").distinct().count()
-    assert log_batches >= 5
+    log_writes = spark.read.parquet(f"{scratch}/daily_facts").select("written").distinct().count()
+    assert log_writes >= 5
     assert SPR.read_quarantine(spark, scratch).count() > 0
 
 
@@ -85,24 +85,7 @@ def test_record_landing_restart(spark, small, split_topics, scratch):
         duck_for(small).execute(SS.READ_MESSAGE_STREAM_SQL).fetchall())
 
 
-def test_replayed_batch_counts_once(spark, scratch):
-    from pyspark.sql import types as T
-
-    from tickertone.streaming.store import ensure_log, read_log, write_batch
-
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
-    log = f"{scratch}/log"
-    ensure_log(spark, log, schema)
-    rows = spark.createDataFrame([("a", 1), ("b", 2)], schema)
-    write_batch(rows, log, 0)
-    write_batch(rows, log, 0)  # the same batch again, as after a restart
-    write_batch(rows.where("k = 'a'"), log, 1)
-    got = sorted((r.k, r.v, r.batch_id) for r in read_log(spark, log, schema).collect())
-    assert got == [("a", 1, 0), ("a", 1, 1), ("b", 2, 0)]
-    assert len(os.listdir(f"{log}/batch_id=0")) == 2
-
-
-def test_compaction_then_more_batches_equals_batch(spark, small, scratch, tmp_path):
+def test_later_deliveries_equal_batch(spark, small, scratch, tmp_path):
     from pyspark.sql import functions as F
 
     con = duck_for(small)
@@ -117,9 +100,6 @@ def test_compaction_then_more_batches_equals_batch(spark, small, scratch, tmp_pa
     SPR.ingest_prices(spark, _stream(spark, topics, "price_messages"), scratch)
     SP.score_updates(spark, _stream(spark, topics, "post_messages"), kw, scratch)
     SP.daily_sentiment(spark, _stream(spark, topics, "post_messages"), kw, scratch)
-    assert SPR.compact_daily_facts(spark, scratch) is not None
-    assert SP.compact_daily_scores(spark, scratch) is not None
-    assert SP.compact_daily_sentiment(spark, scratch) is not None
     for name in ("price_messages", "post_messages"):
         halves[name][1].repartition(2).write.mode("append").parquet(os.path.join(topics, name))
     SPR.ingest_prices(spark, _stream(spark, topics, "price_messages"), scratch)
@@ -138,13 +118,6 @@ def test_daily_sentiment_with_wide_lateness_drops_nothing(spark, small, split_to
     assert_same_rows(SP.read_daily_sentiment(spark, scratch), con, SS.STREAM_DAILY_SENTIMENT_SQL)
 
 
-def test_running_sentiment_compaction(spark, small, split_topics, scratch):
-    con = duck_for(small)
-    SP.running_sentiment(spark, _stream(spark, split_topics, "post_messages"), scratch)
-    assert SP.compact_running_sentiment(spark, scratch) is not None
-    assert_same_rows(SP.read_running_sentiment(spark, scratch), con, SS.STREAM_RUNNING_SENTIMENT_SQL)
-
-
 @settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
 @given(files=st.integers(1, 6), per_batch=st.integers(1, 3))
 def test_any_batching_equals_batch(spark, small, files, per_batch):
@@ -159,12 +132,22 @@ def test_any_batching_equals_batch(spark, small, files, per_batch):
     assert_same_rows(SP.read_daily_sentiment(spark, out), con, SS.STREAM_DAILY_SENTIMENT_SQL)
 
 
-def test_automatic_compaction_matches_batch(spark, small, split_topics, scratch):
+def test_replayed_topics_leave_the_same_rows(spark, small, split_topics, scratch, tmp_path):
+    """A replay reads every record again, from other files and without the old checkpoint."""
+    from pyspark.sql import functions as F
+
     con = duck_for(small)
     kw = read_table(spark, small, "keywords")
-    for _ in range(2):
-        SPR.ingest_prices(spark, _stream(spark, split_topics, "price_messages"), scratch, compact_every=2)
-        SP.score_updates(spark, _stream(spark, split_topics, "post_messages"), kw, scratch, compact_every=2)
-    assert len(os.listdir(f"{scratch}/daily_facts_snapshots")) >= 2
-    assert_same_rows(SPR.read_daily_closes(spark, scratch), con, SS.LIVE_PRICE_INGEST_SQL)
-    assert_same_rows(SJ.read_daily_facts(spark, scratch), con, SS.LIVE_SENTIMENT_UPDATE_SQL)
+    SPR.ingest_prices(spark, _stream(spark, split_topics, "price_messages"), scratch)
+    SP.score_updates(spark, _stream(spark, split_topics, "post_messages"), kw, scratch)
+    for files in (1, 5):
+        topics = str(tmp_path / str(files))
+        for name in ("price_messages", "post_messages"):
+            read_table(spark, small, name).repartition(files, F.rand(files)).write.parquet(os.path.join(topics, name))
+        os.rename(f"{scratch}/_checkpoints", f"{scratch}/_old_checkpoints_{files}")
+        SPR.ingest_prices(spark, _stream(spark, topics, "price_messages"), scratch)
+        SP.score_updates(spark, _stream(spark, topics, "post_messages"), kw, scratch)
+        # A write that never committed leaves only temporary files.
+        os.makedirs(f"{scratch}/daily_facts/written=9/_temporary/0", exist_ok=True)
+        assert_same_rows(SPR.read_daily_closes(spark, scratch), con, SS.LIVE_PRICE_INGEST_SQL)
+        assert_same_rows(SJ.read_daily_facts(spark, scratch), con, SS.LIVE_SENTIMENT_UPDATE_SQL)

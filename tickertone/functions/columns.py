@@ -36,8 +36,26 @@ def bar_day(date_text="date") -> Column:
 
 
 def parse_day(date_text="date") -> Column:
-    """Calendar day written in ISO date or date-time text; null (never an error) when invalid."""
-    return bar_day(date_text)
+    """Calendar day written in ISO date or date-time text; null (never an error) when any part of the text is invalid.
+
+    The day is taken from the text itself, so no time zone shifts it.
+    """
+    return F.when(F.try_to_timestamp(_col(date_text)).isNotNull(), bar_day(date_text))
+
+
+def json_value(value="value") -> Column:
+    """The one JSON value that a message's bytes hold, as a variant.
+
+    Null for broken JSON, invalid UTF-8, and text before or after the value.
+    """
+    text = _col(value).cast("string")
+    held = F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    return F.when(F.try_variant_get(held, "$[1]", "variant").isNull(), F.try_variant_get(held, "$[0]", "variant"))
+
+
+def json_kind(variant) -> Column:
+    """Kind of a variant's JSON value, such as ``OBJECT<...>``, ``ARRAY<...>`` or ``STRING``."""
+    return F.schema_of_variant(variant)
 
 
 def engagement_historical(score="score", coins="sum_coin", comments="num_comments") -> Column:

@@ -30,13 +30,13 @@ SEARCH_FIELDS = ("id",) + DEDUP_PRIORITY[:10]
 def latest_submissions(subs: DataFrame) -> DataFrame:
     """One row per post id: the latest crawl (greatest retrieved_on, then score, then comments).
 
-    A grouped ``max_by`` keeps the whole row; Spark combines copies map-side
+    The row itself, its columns in order of priority, is the maximum; Spark combines copies map-side
     before the shuffle, so a post crawled many times moves once per partition.
     """
     cols = subs.columns
-    order = F.struct(*[c for c in DEDUP_PRIORITY if c in cols])
-    return (subs.groupBy("id")
-            .agg(F.max_by(F.struct(*cols), order).alias("_row"))
+    first = [c for c in DEDUP_PRIORITY if c in cols]
+    row = F.struct(*first, *[c for c in cols if c not in first])
+    return (subs.groupBy("id").agg(F.max(row).alias("_row"))
             .select(*[F.col("_row")[c].alias(c) for c in cols]))
 
 
@@ -193,7 +193,7 @@ def match_tickers(df: DataFrame, keywords: DataFrame, keys: Sequence[str],
 
 def company_news(subs: DataFrame, keywords: DataFrame) -> DataFrame:
     """News posts routed to each company they name: one row per (ticker, id), latest crawl."""
-    news = latest_submissions(filter_flair(subs, "News"))
+    news = filter_flair(latest_submissions(subs.select(*SEARCH_FIELDS)), "News")
     routed = match_tickers(news, keywords, ["id"])
     return news_columns(news.join(routed, "id"), F.col("ticker"))
 
@@ -240,7 +240,7 @@ def rank_by_upvotes(subs: DataFrame, flair: str = "DD", k: int | None = None) ->
     """Posts of one flair ranked by upvotes (nulls last), ties by id; optionally the top ``k``."""
     from tickertone.operators.ordering import global_row_number, top_rows
 
-    posts = latest_submissions(filter_flair(subs, flair)).select(
+    posts = filter_flair(latest_submissions(subs.select(*SEARCH_FIELDS)), flair).select(
         "id", "title", epoch_to_day("created").alias("day"), "ups",
         award_coins("all_awardings").alias("sum_coin"))
     order = [F.desc_nulls_last("ups"), F.asc("id")]

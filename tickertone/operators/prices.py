@@ -7,9 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tickertone.functions.columns import bar_day
+from tickertone.functions.columns import bar_day, json_kind, json_value
 from tickertone.schemas import BAR, BAR_MEASURES
 
 
@@ -30,16 +29,18 @@ def daily_closes(bars: DataFrame) -> DataFrame:
 
 
 def _date_text_range(bars: DataFrame, start, end) -> DataFrame:
-    """Restrict bars to days in [start, end]. The text comparison reaches the Parquet scan;
-    the exact day test then drops anything the text range let through."""
-    lo = _as_date(start).isoformat()
-    hi = (_as_date(end) + dt.timedelta(days=1)).isoformat()
+    """Restrict bars to days in [start, end]; a bound of None is open. The text comparison reaches the
+    Parquet scan; the exact day test then drops anything the text range let through."""
     day = bar_day("date")
-    return (bars.where((F.col("date") >= lo) & (F.col("date") < hi))
-            .where(day.between(F.lit(_as_date(start)), F.lit(_as_date(end)))))
+    if start is not None:
+        bars = bars.where((F.col("date") >= _as_date(start).isoformat()) & (day >= F.lit(_as_date(start))))
+    if end is not None:
+        after = (_as_date(end) + dt.timedelta(days=1)).isoformat()
+        bars = bars.where((F.col("date") < after) & (day <= F.lit(_as_date(end))))
+    return bars
 
 
-def price_history(bars: DataFrame, start, end, tickers: Sequence[str] | None = None) -> DataFrame:
+def price_history(bars: DataFrame, start=None, end=None, tickers: Sequence[str] | None = None) -> DataFrame:
     """Distinct bars of the chosen tickers with day in [start, end], with their day key."""
     if tickers is not None:
         bars = bars.where(F.col("ticker").isin(list(tickers)))
@@ -88,22 +89,28 @@ def order_by_day(closes: DataFrame, ascending: bool = True) -> DataFrame:
     return closes.withColumn("seq", F.row_number().over(w).cast("int"))
 
 
+def exploded_bars(messages: DataFrame, *columns) -> DataFrame:
+    """``columns`` with position and bar of every element of the messages' JSON arrays; a bare object is position 0.
+
+    An element that is no bar object gives a bar of nulls, so it does not take its neighbours along.
+    """
+    held = messages.select(*columns, json_value().alias("_held"))
+    elements = F.when(json_kind("_held").startswith("OBJECT"), F.array("_held")).otherwise(
+        F.try_variant_get("_held", "$", "array<variant>"))
+    names = [c for c in held.columns if c != "_held"]
+    return (held.select(*names, F.posexplode(elements).alias("position", "_element"))
+            .select(*names, F.col("position").cast("int"), F.from_json(F.to_json("_element"), BAR).alias("bar")))
+
+
 def parse_price_messages(messages: DataFrame, keep=("timestamp",)) -> DataFrame:
     """Price message bytes to one row per bar.
 
-    A value may hold a JSON array of bars or one bare bar object (both parse
-    as an array); ``[]``, broken and empty values give no row. ``ticker`` is
-    the message key as text, ``position`` the bar's index in its message.
-    ``keep`` names message columns carried along (such as the send time).
+    A value may hold a JSON array of bars or one bare bar object; ``[]``, broken and
+    empty values give no row. ``ticker`` is the message key as text, ``position``
+    the bar's index in its message. ``keep`` names message columns carried along
+    (such as the send time).
     """
     extra = [c for c in keep if c in messages.columns]
-    parsed = messages.select(
-        "partition", "offset", *extra,
-        F.col("key").cast("string").alias("ticker"),
-        F.from_json(F.col("value").cast("string"), T.ArrayType(BAR)).alias("_bars"),
-    )
-    return (parsed.select("partition", "offset", *extra, "ticker",
-                          F.posexplode("_bars").alias("position", "_bar"))
-            .select("partition", "offset", F.col("position").cast("int"), "ticker", *extra,
-                    F.col("_bar.date").alias("date"),
-                    *[F.col("_bar")[m].alias(m) for m in BAR_MEASURES]))
+    return (exploded_bars(messages, "partition", "offset", *extra, F.col("key").cast("string").alias("ticker"))
+            .select("partition", "offset", "position", "ticker", *extra, F.col("bar.date").alias("date"),
+                    *[F.col("bar")[m].alias(m) for m in BAR_MEASURES]))

@@ -42,18 +42,17 @@ def scored_news(subs: DataFrame, keywords: DataFrame, classifier=None,
                 start=None, end=None) -> DataFrame:
     """News posts routed to companies, labelled, with their training-time signed score.
 
-    Columns: ticker, id, day, sentiment, engagement, signed_score. The flair
-    and (optional) date range filters reach the Parquet scan; each post is
-    labelled once, before it fans out to the companies it names.
+    Columns: ticker, id, day, sentiment, engagement, signed_score. A post
+    counts by its latest crawl: flair and (optional) date range are tested after older
+    crawls drop. Each post is labelled once, before it fans out to the companies it names.
     """
-    news = filter_flair(subs, "News")
+    posts = filter_flair(latest_submissions(subs.select("id", "title", "link_flair_text", "created",
+                                                        "retrieved_on", "score", "num_comments",
+                                                        "all_awardings", "subreddit")), "News")
     if start is not None:
-        news = news.where(F.col("created") >= _epoch(_as_date(start)))
+        posts = posts.where(F.col("created") >= _epoch(_as_date(start)))
     if end is not None:
-        news = news.where(F.col("created") < _epoch(_as_date(end) + dt.timedelta(days=1)))
-    posts = latest_submissions(news.select("id", "title", "link_flair_text", "created",
-                                           "retrieved_on", "score", "num_comments",
-                                           "all_awardings", "subreddit"))
+        posts = posts.where(F.col("created") < _epoch(_as_date(end) + dt.timedelta(days=1)))
     labelled = with_labels(
         posts.select("id", "title", epoch_to_day("created").alias("day"),
                      engagement_historical("score", award_coins("all_awardings"),

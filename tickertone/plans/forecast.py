@@ -20,9 +20,12 @@ from tickertone.operators import features as FE
 from tickertone.operators import forecast as FC
 from tickertone.operators import metrics as M
 from tickertone.operators.lstm import ForecasterConfig
+from tickertone.operators.prices import latest_bar_day, lookback_bounds
+from tickertone.operators.sentiment import DEFAULT_END, DEFAULT_START
 from tickertone.plans.sentiment import facts_frame
 from tickertone.session import checkpoint_root, run_folder
 from tickertone.sources import store
+from tickertone.sources.tables import read_table
 
 TRAIN_FRACTION = 0.8
 
@@ -99,15 +102,19 @@ def train_and_store(spark: SparkSession, facts: DataFrame, out: str,
     return store.load_models(spark, path)
 
 
-def _historical(spark, tables_dir, out):
-    return store_facts(facts_frame(spark, tables_dir), f"{out}/facts")
+def _historical(spark, tables_dir, out, as_of=None, days: int | None = None, classifier=None):
+    """Store the daily facts up to ``as_of`` (by default the latest bar), ``days`` back or from the index's first day."""
+    bars = read_table(spark, tables_dir, "price_bars")
+    end = as_of or latest_bar_day(bars).first()[0] or DEFAULT_END
+    start, end = lookback_bounds(end, days) if days else (DEFAULT_START, end)
+    return store_facts(facts_frame(spark, tables_dir, classifier, start, end), f"{out}/facts")
 
 
 def train_forecasters(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                      config: ForecasterConfig | None = None) -> DataFrame:
+                      config: ForecasterConfig | None = None, **history) -> DataFrame:
     """Fit and store one forecaster per ticker; returns the stored models table."""
     out = output_dir or run_folder(spark, "train_forecasters")
-    return train_and_store(spark, _historical(spark, tables_dir, out), out, config)
+    return train_and_store(spark, _historical(spark, tables_dir, out, **history), out, config)
 
 
 def scored_test_rows(facts: DataFrame, models: DataFrame) -> DataFrame:
@@ -122,19 +129,19 @@ def scored_test_rows(facts: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def evaluate_forecasters(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                         config: ForecasterConfig | None = None) -> DataFrame:
+                         config: ForecasterConfig | None = None, **history) -> DataFrame:
     """RMSE, MAPE, MAE and directional accuracy per ticker on its last fifth of windows."""
     out = output_dir or run_folder(spark, "evaluate_forecasters")
-    facts = _historical(spark, tables_dir, out)
+    facts = _historical(spark, tables_dir, out, **history)
     models = train_and_store(spark, facts, out, config)
     return M.evaluate(scored_test_rows(facts, models))
 
 
 def predict_close(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                  config: ForecasterConfig | None = None) -> DataFrame:
+                  config: ForecasterConfig | None = None, **history) -> DataFrame:
     """One predicted close per window and ticker, in price units."""
     out = output_dir or run_folder(spark, "predict_close")
-    facts = _historical(spark, tables_dir, out)
+    facts = _historical(spark, tables_dir, out, **history)
     models = train_and_store(spark, facts, out, config)
     windows = FE.inference_windows(FE.minmax_scale(facts, FC.model_bounds(models)))
     return FC.predict_windows(windows, models).select("ticker", "day", "predicted_close")
@@ -148,27 +155,27 @@ def forecast_next(facts: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def forecast_next_close(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                        config: ForecasterConfig | None = None) -> DataFrame:
+                        config: ForecasterConfig | None = None, **history) -> DataFrame:
     """Forecast the next session's close per ticker."""
     out = output_dir or run_folder(spark, "forecast_next_close")
-    facts = _historical(spark, tables_dir, out)
+    facts = _historical(spark, tables_dir, out, **history)
     return forecast_next(facts, train_and_store(spark, facts, out, config))
 
 
 def save_load_models(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                     config: ForecasterConfig | None = None) -> DataFrame:
+                     config: ForecasterConfig | None = None, **history) -> DataFrame:
     """Fit, save and reload the models; the reloaded table is returned."""
     out = output_dir or run_folder(spark, "save_load_models")
-    models = train_and_store(spark, _historical(spark, tables_dir, out), out, config)
+    models = train_and_store(spark, _historical(spark, tables_dir, out, **history), out, config)
     return models.select("ticker", "config", F.size("weights").alias("n_weights"), "weights",
                          "losses", "train_windows", *FC.MODEL_BOUNDS)
 
 
 def append_predictions(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                       config: ForecasterConfig | None = None) -> DataFrame:
+                       config: ForecasterConfig | None = None, **history) -> DataFrame:
     """Append test-window predictions (date, float close) to the predictions table."""
     out = output_dir or run_folder(spark, "append_predictions")
-    facts = _historical(spark, tables_dir, out)
+    facts = _historical(spark, tables_dir, out, **history)
     models = train_and_store(spark, facts, out, config)
     scored = scored_test_rows(facts, models).select(
         "ticker", "day", F.col("predicted").alias("predicted_close"))
@@ -247,10 +254,10 @@ def backtest(facts: DataFrame, config: ForecasterConfig | None = None, folds: in
 
 
 def backtest_forecasters(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                         config: ForecasterConfig | None = None, folds: int = 3) -> DataFrame:
+                         config: ForecasterConfig | None = None, folds: int = 3, **history) -> DataFrame:
     """Walk-forward evaluation of the forecaster per ticker over ``folds`` later blocks of windows."""
     out = output_dir or run_folder(spark, "backtest_forecasters")
-    facts = _historical(spark, tables_dir, out)
+    facts = _historical(spark, tables_dir, out, **history)
     result = backtest(facts, config, folds)
     result.write.parquet(f"{out}/backtest")
     return spark.read.parquet(f"{out}/backtest")

@@ -61,7 +61,7 @@ FROM routed r JOIN {LATEST.format(where='')} p USING (id)"""
 
 RANK_BY_UPVOTES_SQL = f"""SELECT row_number() OVER (ORDER BY ups DESC NULLS LAST, id)::INTEGER AS rank,
   id, title, {DAY} AS day, ups, {COINS}::BIGINT AS sum_coin
-FROM {LATEST.format(where="WHERE link_flair_text = 'DD'")}"""
+FROM {LATEST.format(where="")} WHERE link_flair_text = 'DD'"""
 
 PREVIEW_SQL = """SELECT (row_number() OVER (ORDER BY created, id, retrieved_on) - 1)::INTEGER AS pos,
   id, title, created FROM submissions ORDER BY created, id, retrieved_on LIMIT 5"""

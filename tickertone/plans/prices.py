@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.columns import bar_day, parse_day as parse_day_col
 from tickertone.operators import prices as PR
-from tickertone.operators.sentiment import DEFAULT_END, DEFAULT_START
 from tickertone.schemas import BAR_MEASURES
 from tickertone.session import run_folder
 from tickertone.sources.tables import read_table
@@ -29,9 +28,9 @@ def parse_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _bars(spark, tables_dir).select("ticker", "date", parse_day_col("date").alias("day"))
 
 
-def price_history(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END,
+def price_history(spark: SparkSession, tables_dir: str, start=None, end=None,
                   tickers: Sequence[str] | None = None) -> DataFrame:
-    """Distinct bars of the chosen tickers (default all) with day in [start, end]."""
+    """Distinct bars of the chosen tickers (default all) with day in [start, end]; open without bounds."""
     return PR.price_history(_bars(spark, tables_dir), start, end, tickers)
 
 

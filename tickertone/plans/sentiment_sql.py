@@ -20,7 +20,7 @@ latest AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY id
                                  ORDER BY {DEDUP_ORDER}) AS rn
-    FROM submissions WHERE link_flair_text = 'News') WHERE rn = 1),
+    FROM submissions) WHERE rn = 1 AND link_flair_text = 'News'),
 routed AS (
   SELECT DISTINCT k.ticker, p.id FROM latest p
   JOIN keywords k ON length(k.keyword) > 0 AND contains(lower(p.title), lower(k.keyword)))"""

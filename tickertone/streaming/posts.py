@@ -11,15 +11,7 @@ from tickertone.functions.lexicon import default_classifier
 from tickertone.operators.live import valid_posts
 from tickertone.operators.posts import keyword_profile, match_tickers
 from tickertone.sources.messages import decode_messages
-from tickertone.streaming.store import (
-    due,
-    ensure_log,
-    last_batch,
-    read_current,
-    run_stream,
-    write_batch,
-    write_snapshot,
-)
+from tickertone.streaming.store import ensure_log, read_log, run_stream, write_batch
 
 RECORD_KEYS = ["topic", "partition", "offset"]
 
@@ -27,6 +19,12 @@ RUNNING = T.StructType([
     T.StructField("score_sum", T.DoubleType()), T.StructField("records", T.LongType()),
 ])
 
+SCORE_LOG = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("ticker", T.StringType()),
+    T.StructField("day", T.DateType()), T.StructField("signed_score", T.DoubleType()),
+])
+
 DAILY = T.StructType([
     T.StructField("ticker", T.StringType()), T.StructField("day", T.DateType()),
     T.StructField("score_sum", T.DoubleType()), T.StructField("records", T.LongType()),
@@ -50,16 +48,16 @@ def scored_posts(messages: DataFrame, classifier=None) -> DataFrame:
 
 
 def routed_posts(scored: DataFrame, keywords: DataFrame, profile=None) -> DataFrame:
-    """(ticker, day, signed_score) per record and company: the record's own ticker, or else
+    """(topic, partition, offset, ticker, day, signed_score) per record and company: the record's own ticker, or else
     each company whose keyword its title contains. Records with unreadable days drop."""
     day = F.try_to_date(F.col("created_date"), "yyyy-MM-dd")
     base = scored.select(*RECORD_KEYS, "title", "ticker", day.alias("day"), "signed_score")
     base = base.where(F.col("day").isNotNull())
-    own = base.where(F.col("ticker").isNotNull()).select("ticker", "day", "signed_score")
+    own = base.where(F.col("ticker").isNotNull()).select(*SCORE_LOG.fieldNames())
     untagged = base.where(F.col("ticker").isNull()).drop("ticker")
     matched = match_tickers(untagged, keywords, RECORD_KEYS + ["day", "signed_score"],
                             profile=profile).select(
-        "ticker", "day", "signed_score")
+        *SCORE_LOG.fieldNames())
     return own.unionByName(matched)
 
 
@@ -75,28 +73,17 @@ def running_sentiment(spark: SparkSession, messages: DataFrame, out_dir: str, cl
     totals = scored_posts(messages, classifier).agg(
         F.sum("signed_score").alias("score_sum"), F.count(F.lit(1)).alias("records"))
     writer = totals.writeStream.outputMode("complete").foreachBatch(
-        lambda df, batch_id: write_batch(df, log, batch_id))
+        lambda df, batch_id: write_batch(df, log))
     return run_stream(writer, f"{out_dir}/_checkpoints/running", trigger)
 
 
-def compact_running_sentiment(spark: SparkSession, out_dir: str) -> str | None:
-    """Snapshot the latest running totals up to the last stored batch."""
-    log = f"{out_dir}/running"
-    upto = last_batch(spark, log, RUNNING)
-    if upto is None:
-        return None
-    rows = read_current(spark, log, RUNNING)
-    last = rows.agg(F.max_by(F.struct("score_sum", "records"), "batch_id").alias("r"))
-    return write_snapshot(last.select("r.score_sum", "r.records"), log, upto)
-
-
 def read_running_sentiment(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest running result; before any record, one row of nulls and a zero count."""
-    log = read_current(spark, f"{out_dir}/running", RUNNING)
+    log = read_log(spark, f"{out_dir}/running", RUNNING)
     start = spark.range(1).select(F.lit(None).cast("double").alias("score_sum"),
                                   F.lit(0).cast("bigint").alias("records"),
-                                  F.lit(-1).cast("bigint").alias("batch_id"))
-    last = log.unionByName(start).agg(F.max_by(F.struct("score_sum", "records"), "batch_id").alias("r"))
+                                  F.lit("").alias("written"))
+    last = log.unionByName(start).agg(F.max_by(F.struct("score_sum", "records"), "written").alias("r"))
     overall = F.when(F.col("r.records") > 0, F.col("r.score_sum") / F.col("r.records"))
     return last.select(overall.alias("overall_score"), squash(overall).alias("sentiment_index"),
                        F.col("r.records").alias("records"))
@@ -122,73 +109,39 @@ def daily_sentiment(spark: SparkSession, messages: DataFrame, keywords: DataFram
         routed = routed.groupBy("ticker", "day")
     sums = routed.agg(F.sum("signed_score").alias("score_sum"), F.count(F.lit(1)).alias("records"))
     writer = sums.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: write_batch(df.select("ticker", "day", "score_sum", "records"), log, batch_id))
+        lambda df, batch_id: write_batch(df.select("ticker", "day", "score_sum", "records"), log))
     return run_stream(writer, f"{out_dir}/_checkpoints/daily", trigger)
 
 
 def read_daily_sentiment(spark: SparkSession, out_dir: str) -> DataFrame:
     """Latest totals per (ticker, day) as mean, squashed index and record count."""
-    log = read_current(spark, f"{out_dir}/daily", DAILY)
+    log = read_log(spark, f"{out_dir}/daily", DAILY)
     last = log.groupBy("ticker", "day").agg(
-        F.max_by(F.struct("score_sum", "records"), "batch_id").alias("r"))
+        F.max_by(F.struct("score_sum", "records"), "written").alias("r"))
     overall = F.col("r.score_sum") / F.col("r.records")
     return last.select("ticker", "day", overall.alias("overall_score"),
                        squash(overall).alias("sentiment_index"), F.col("r.records").alias("records"))
 
 
 def score_updates(spark: SparkSession, messages: DataFrame, keywords: DataFrame, out_dir: str,
-                  classifier=None, trigger: dict | None = None, compact_every: int | None = 500):
-    """Store each micro-batch's daily score sums and counts, so updates can be reapplied.
+                  classifier=None, trigger: dict | None = None):
+    """Store the score of every record and company with the record's position in the topic.
 
-    Batches write under their batch id, so a replay after a restart adds no
-    second copy and no record counts twice. Every ``compact_every`` batches the
-    partial sums are folded into a snapshot.
+    A record counts once however often it is stored, so neither a restart nor a replay of the topic changes the scores.
     """
-    log = f"{out_dir}/daily_scores"
-    ensure_log(spark, log, DAILY)
+    log = f"{out_dir}/record_scores"
+    ensure_log(spark, log, SCORE_LOG)
     profile = keyword_profile(keywords)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        routed = routed_posts(scored_posts(batch, classifier), keywords, profile)
-        partial = routed.groupBy("ticker", "day").agg(
-            F.sum("signed_score").alias("score_sum"), F.count(F.lit(1)).alias("records"))
-        write_batch(partial, log, batch_id)
-        if due(batch_id, compact_every):
-            compact_daily_scores(spark, out_dir)
+        write_batch(routed_posts(scored_posts(batch, classifier), keywords, profile), log)
 
     writer = messages.writeStream.foreachBatch(store)
-    return run_stream(writer, f"{out_dir}/_checkpoints/daily_scores", trigger)
+    return run_stream(writer, f"{out_dir}/_checkpoints/record_scores", trigger)
 
 
 def read_daily_scores(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Daily sentiment from all stored partial sums: (ticker, day, overall_score, sentiment_index)."""
-    totals = _score_totals(spark, out_dir)
-    return totals.select("ticker", "day", (F.col("score_sum") / F.col("records")).alias("overall_score"),
-                         squash(F.col("score_sum") / F.col("records")).alias("sentiment_index"))
-
-
-def _score_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = read_current(spark, f"{out_dir}/daily_scores", DAILY)
-    return log.groupBy("ticker", "day").agg(F.sum("score_sum").alias("score_sum"),
-                                            F.sum("records").alias("records"))
-
-
-def compact_daily_scores(spark: SparkSession, out_dir: str) -> str | None:
-    """Snapshot the summed daily scores up to the last stored batch."""
-    log = f"{out_dir}/daily_scores"
-    upto = last_batch(spark, log, DAILY)
-    if upto is None:
-        return None
-    return write_snapshot(_score_totals(spark, out_dir), log, upto)
-
-
-def compact_daily_sentiment(spark: SparkSession, out_dir: str) -> str | None:
-    """Snapshot the latest running totals per ticker-day up to the last stored batch."""
-    log = f"{out_dir}/daily"
-    upto = last_batch(spark, log, DAILY)
-    if upto is None:
-        return None
-    rows = read_current(spark, log, DAILY)
-    latest = rows.groupBy("ticker", "day").agg(
-        F.max_by(F.struct("score_sum", "records"), "batch_id").alias("r"))
-    return write_snapshot(latest.select("ticker", "day", "r.score_sum", "r.records"), log, upto)
+    """Daily sentiment of all stored records: (ticker, day, overall_score, sentiment_index)."""
+    scores = read_log(spark, f"{out_dir}/record_scores", SCORE_LOG).dropDuplicates([*RECORD_KEYS, "ticker", "day"])
+    overall = F.avg("signed_score")
+    return scores.groupBy("ticker", "day").agg(overall.alias("overall_score"), squash(overall).alias("sentiment_index"))

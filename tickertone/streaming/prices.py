@@ -6,18 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickertone.functions.columns import bar_day
-from tickertone.schemas import BAR
-from tickertone.streaming.store import (
-    due,
-    ensure_log,
-    last_batch,
-    latest_by,
-    read_current,
-    run_stream,
-    write_batch,
-    write_snapshot,
-)
+from tickertone.functions.columns import bar_day, json_kind, json_value
+from tickertone.operators.prices import exploded_bars
+from tickertone.streaming.store import ensure_log, latest_by, read_log, run_stream, write_batch
 
 FACT_LOG = T.StructType([
     T.StructField("ticker", T.StringType()), T.StructField("day", T.DateType()),
@@ -40,19 +31,15 @@ def bar_candidates(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``(bars, rejected)``; bars carry ticker, day, close and the record's
     position (timestamp, partition, offset, position). ``[]`` is neither.
     """
-    parsed = messages.select(
-        "topic", "partition", "offset", "timestamp",
-        F.col("key").cast("string").alias("ticker"),
-        F.from_json(F.col("value").cast("string"), T.ArrayType(BAR)).alias("_bars"))
-    bad_records = parsed.where(F.col("ticker").isNull() | F.col("_bars").isNull()).select(
-        "topic", "partition", "offset", F.lit(None).cast("int").alias("position"),
-        F.when(F.col("ticker").isNull(), "null key").otherwise("unreadable value").alias("reason"))
-    bars = (parsed.where(F.col("ticker").isNotNull() & F.col("_bars").isNotNull())
-            .select("topic", "partition", "offset", "timestamp", "ticker",
-                    F.posexplode("_bars").alias("position", "_bar"))
-            .select("topic", "partition", "offset", "timestamp", "ticker",
-                    F.col("position").cast("int"), bar_day("_bar.date").alias("day"),
-                    F.col("_bar.close").alias("close")))
+    record = ["topic", "partition", "offset"]
+    ticker = F.col("key").cast("string")
+    readable = json_kind(json_value()).rlike("^(OBJECT|ARRAY)")
+    bad_records = messages.where(ticker.isNull() | ~F.coalesce(readable, F.lit(False))).select(
+        *record, F.lit(None).cast("int").alias("position"),
+        F.when(ticker.isNull(), "null key").otherwise("unreadable value").alias("reason"))
+    bars = (exploded_bars(messages.where(ticker.isNotNull()), *record, "timestamp", ticker.alias("ticker"))
+            .select(*record, "timestamp", "ticker", "position", bar_day("bar.date").alias("day"),
+                    F.col("bar.close").alias("close")))
     bad_bars = bars.where(F.col("day").isNull() | F.col("close").isNull()).select(
         "topic", "partition", "offset", "position",
         F.when(F.col("day").isNull(), "unreadable date").otherwise("null close").alias("reason"))
@@ -73,16 +60,13 @@ def append_price_stream(spark: SparkSession, messages: DataFrame, out_dir: str,
     return run_stream(writer, f"{out_dir}/_checkpoints/bars", trigger)
 
 
-def ingest_prices(spark: SparkSession, messages: DataFrame, out_dir: str, trigger: dict | None = None,
-                  compact_every: int | None = 500):
+def ingest_prices(spark: SparkSession, messages: DataFrame, out_dir: str, trigger: dict | None = None):
     """Upsert daily closes into ``daily_facts``, quarantining rejected records.
 
     Each micro-batch keeps, per (ticker, day), its last delivery (greatest
-    timestamp, then partition, then offset) and writes it to the facts log
-    under its batch id; ``read_daily_closes`` resolves the log the same way
-    across batches. Rejected records go to ``quarantine`` with their topic,
-    partition and offset. Every ``compact_every`` batches the facts log is
-    compacted into a snapshot, so reads stay cheap on a long-running stream.
+    timestamp, then partition, then offset); ``read_daily_closes`` resolves the
+    whole log the same way, so replayed records change nothing. Rejected records
+    go to ``quarantine`` with their topic, partition and offset.
     """
     facts_log, quarantine = f"{out_dir}/daily_facts", f"{out_dir}/quarantine"
     ensure_log(spark, facts_log, FACT_LOG)
@@ -91,37 +75,24 @@ def ingest_prices(spark: SparkSession, messages: DataFrame, out_dir: str, trigge
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         good, rejected = bar_candidates(batch)
-        latest = latest_by(good, ["ticker", "day"], ["timestamp", "partition", "offset"],
-                           ["close", "timestamp", "partition", "offset"])
-        write_batch(latest.select(*[f.name for f in FACT_LOG.fields]), facts_log, batch_id)
-        write_batch(rejected, quarantine, batch_id)
+        write_batch(_last_deliveries(good), facts_log)
+        write_batch(rejected, quarantine)
         batch.unpersist()
-        if due(batch_id, compact_every):
-            compact_daily_facts(spark, out_dir)
 
     writer = messages.writeStream.foreachBatch(upsert)
     return run_stream(writer, f"{out_dir}/_checkpoints/daily_facts", trigger)
 
 
-def _resolved_facts(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = read_current(spark, f"{out_dir}/daily_facts", FACT_LOG)
-    return latest_by(rows, ["ticker", "day"], ["timestamp", "partition", "offset"],
-                     ["close", "timestamp", "partition", "offset"])
+def _last_deliveries(bars: DataFrame) -> DataFrame:
+    order = ["timestamp", "partition", "offset"]
+    return latest_by(bars, ["ticker", "day"], order, ["close", *order]).select(*FACT_LOG.fieldNames())
 
 
 def read_daily_closes(spark: SparkSession, out_dir: str) -> DataFrame:
     """The upserted table: one close per (ticker, day), from the last delivery."""
-    return _resolved_facts(spark, out_dir).select("ticker", "day", "close")
-
-
-def compact_daily_facts(spark: SparkSession, out_dir: str) -> str | None:
-    """Snapshot the resolved facts (with their delivery order) up to the last stored batch."""
-    log = f"{out_dir}/daily_facts"
-    upto = last_batch(spark, log, FACT_LOG)
-    if upto is None:
-        return None
-    return write_snapshot(_resolved_facts(spark, out_dir).select(*FACT_LOG.fieldNames()), log, upto)
+    return _last_deliveries(read_log(spark, f"{out_dir}/daily_facts", FACT_LOG)).select("ticker", "day", "close")
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_current(spark, f"{out_dir}/quarantine", QUARANTINE).drop("batch_id")
+    """Rejected records and bars, each once."""
+    return read_log(spark, f"{out_dir}/quarantine", QUARANTINE).drop("written").distinct()

@@ -1,18 +1,14 @@
-"""Per-micro-batch logs written once per attempt, and readers that resolve them.
+"""Append-only logs of what the streams' micro-batches wrote, and helpers to run a stream.
 
-A micro-batch writes its rows to ``{log}/batch_id={n}/attempt={id}``, a new
-folder per attempt; each attempt appears whole when its write job commits. A
-batch replayed after a restart (same id, same input) lands in another attempt
-folder, and readers keep one attempt per batch id, so nothing counts twice
-and nothing is ever deleted. Readers then fold the log into one row per key.
-
-Compaction writes a log's folded rows to ``{log}_snapshots/upto={n}``; readers
-take the newest snapshot plus the batches after it, so a long-running stream
-with frequent triggers does not make every read list and scan every batch.
+Each write of a micro-batch lands in a new folder, named by its time, which appears whole
+when its job commits; nothing is ever deleted. A batch written twice, or a whole topic
+replayed with a new checkpoint, only adds rows that the log already holds. Readers
+resolve them by what the rows say: their position in the topic, or the time of writing.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,57 +17,19 @@ from pyspark.sql import types as T
 
 
 def ensure_log(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create empty log and snapshot folders so readers work before the first batch lands."""
+    """Create an empty log so readers work before the first batch lands."""
     spark.createDataFrame([], schema).write.mode("append").parquet(path)
-    spark.createDataFrame([], schema).write.mode("append").parquet(f"{path}_snapshots")
 
 
-def write_batch(df: DataFrame, log: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to a new attempt folder of its batch id."""
-    df.write.parquet(f"{log}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+def write_batch(df: DataFrame, log: str) -> None:
+    """Write one micro-batch's rows to a new folder whose name sorts after all earlier ones."""
+    df.write.parquet(f"{log}/written={time.time_ns():020d}-{uuid.uuid4().hex}")
 
 
 def read_log(spark: SparkSession, log: str, schema: T.StructType) -> DataFrame:
-    """All batches of a log with their ``batch_id``, one attempt per batch."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType()),
-                                               T.StructField("attempt", T.StringType())])
-    rows = spark.read.schema(full).parquet(log)
-    chosen = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return rows.join(chosen, ["batch_id", "attempt"]).drop("attempt")
-
-
-def read_current(spark: SparkSession, log: str, schema: T.StructType) -> DataFrame:
-    """The newest snapshot's rows (as batch ``upto``) plus every batch written after it."""
-    snap_schema = T.StructType(list(schema.fields) + [T.StructField("upto", T.LongType()),
-                                                      T.StructField("attempt", T.StringType())])
-    snaps = spark.read.schema(snap_schema).parquet(f"{log}_snapshots")
-    newest = snaps.agg(F.max(F.struct("upto", "attempt")).alias("_n")).select(
-        F.col("_n.upto").alias("_upto"), F.col("_n.attempt").alias("_attempt"))  # exactly one row
-    base = (snaps.join(F.broadcast(newest), (F.col("upto") == F.col("_upto"))
-                       & (F.col("attempt") == F.col("_attempt")))
-            .select(*schema.fieldNames(), F.col("upto").alias("batch_id")))
-    later = (read_log(spark, log, schema)
-             .join(F.broadcast(newest), F.col("batch_id") > F.coalesce(F.col("_upto"), F.lit(-1)))
-             .select(*schema.fieldNames(), "batch_id"))
-    return base.unionByName(later)
-
-
-def write_snapshot(folded: DataFrame, log: str, upto: int) -> str:
-    """Store folded rows covering batches up to ``upto`` as a new snapshot attempt."""
-    path = f"{log}_snapshots/upto={upto}/attempt={uuid.uuid4().hex}"
-    folded.write.parquet(path)
-    return path
-
-
-def due(batch_id: int, every: int | None) -> bool:
-    """Whether a micro-batch should compact its log afterwards (every ``every`` batches)."""
-    return bool(every) and (batch_id + 1) % every == 0
-
-
-def last_batch(spark: SparkSession, log: str, schema: T.StructType) -> int | None:
-    """The highest batch id present in a log (one number)."""
-    value = read_current(spark, log, schema).agg(F.max("batch_id")).first()[0]
-    return None if value is None else int(value)
+    """All rows ever written, with ``written``, which is greater for later writes."""
+    full = T.StructType([*schema.fields, T.StructField("written", T.StringType())])
+    return spark.read.schema(full).parquet(log)
 
 
 def run_stream(writer, checkpoint: str, trigger: dict | None = None):
