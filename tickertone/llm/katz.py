@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tickertone.llm.common import map_rows, raw_texts, stored
 from tickertone.session import run_folder
 
-HEAD_WORDS = 1 << 17
-CONTEXT_WORDS = 1 << 12
+HEAD_WORDS = 1 << 16
+CONTEXT_WORDS = 1 << 11
 DISCOUNTED = 5
 END = b"\n"  # no word holds white space, so this stands for the end of a text
 CONTEXT_FILES = 16
@@ -124,9 +124,9 @@ def fit_katz(training: DataFrame, head_words: int = HEAD_WORDS,
     with_count = {r.n: r.words for r in counts.groupBy("n").agg(F.count("*").alias("words"))
                   .where(F.col("n") <= DISCOUNTED + 1).collect()}
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc(F.col("word") == END), F.desc("n"), "word").limit(head_words).collect()
-    head = {bytes(r.word): i for i, r in enumerate(top)}
-    head_counts = np.array([r.n for r in top], np.int64)
+    top = counts.orderBy(F.desc(F.col("word") == END), F.desc("n"), "word").limit(head_words).select("word", "n").toPandas()
+    head = {bytes(word): i for i, word in enumerate(top["word"])}
+    head_counts = top["n"].to_numpy(np.int64)
     contexts = min(context_words, len(top))
     factors = good_turing(with_count)
     lost = sum(r * with_count.get(r, 0) * (1 - factors[r]) for r in range(1, DISCOUNTED + 1))
@@ -135,8 +135,8 @@ def fit_katz(training: DataFrame, head_words: int = HEAD_WORDS,
     model = KatzModel(tokens, distinct, factors, unseen, head, head_counts,
                       np.full((contexts, contexts), np.nan, np.float32), np.zeros(contexts), known_mass)
     if contexts:
-        pairs = count_pairs(training, head, contexts).toPandas()
-        fill_pairs(model, pairs["context"].to_numpy(), pairs["follower"].to_numpy(), pairs["n"].to_numpy())
+        pairs = count_pairs(training, head, contexts).toPandas()  # no more than context_words squared
+        fill_pairs(model, *(pairs.pop(c).to_numpy() for c in ("context", "follower", "n")))
     return model, counts
 
 
