@@ -12,6 +12,7 @@ from pyspark.sql import window as W
 PROJECTIONS = 60
 COLLISION_SHARE = 0.52
 GROWTH = 1.25
+FEW = 16
 SHARD_ROWS = 16_384
 BLOCK_QUERIES = 4_096
 FOUND = "query_id long, vec_id long, score double"
@@ -33,6 +34,15 @@ class CollisionIndex:
         self.order = np.argsort(values, axis=1, kind="stable").astype(np.int32)
         self.sorted = np.take_along_axis(values, self.order, axis=1)
         self.needed = int(np.ceil(COLLISION_SHARE * projections))
+        self.start = self._first_radius()
+
+    def _first_radius(self) -> float:
+        """Half the distance from a few vectors to their closest different ones; windows widen from there."""
+        few = self.vectors[:: max(1, len(self.vectors) // FEW)]
+        distances = np.array([np.sqrt(((self.vectors - v) ** 2).sum(1)) for v in few])
+        apart = np.where(distances > 0, distances, np.inf).min(1)
+        apart = apart[np.isfinite(apart)]
+        return float(np.median(apart)) / 2 if len(apart) else 1.0
 
     def search(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and distances of the nearest ``k`` found, nearest first, ties to the smaller id.
@@ -48,9 +58,7 @@ class CollisionIndex:
         distance = np.full(len(self.ids), np.inf)
         pending = self.ids != own_id
         want = min(k, int(pending.sum()))
-        step = max(1, min(k, len(self.ids) - 1))
-        spread = np.abs(self.sorted - values[:, None])
-        radius = float(np.median(np.partition(spread, step, axis=1)[:, step])) or float(np.median(spread)) or 1.0
+        radius = self.start
         while want:
             for p, (s, v) in enumerate(zip(self.sorted, values)):
                 a, b = np.searchsorted(s, v - radius), np.searchsorted(s, v + radius, "right")
