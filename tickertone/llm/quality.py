@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,14 @@ RUNS = re.compile(r"(.)\1+")
 
 def word_shape(word: str) -> int:
     """Flags of one word, and above them the hash of its pattern of letters, digits and other characters."""
+    body, end = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
+    if body.isalpha() and (body.islower() or body.istitle()):  # most words: only their form matters
+        return shape_of("x" + end if body.islower() else "Xx"[:len(body)] + end)
+    return shape_of.__wrapped__(word)
+
+
+@cache
+def shape_of(word: str) -> int:
     flags = (CAPITALS * (len(word) > 1 and word.isupper()) | SYMBOLS * bool(SYMBOL_RUN.search(word))
              | MARKS * (not any(map(str.isalnum, word))) | ENDS * (word[-1] in ".!?。।؟"))
     flags |= UNUSUAL * bool(flags & CAPITALS or not PROSE.fullmatch(word))
