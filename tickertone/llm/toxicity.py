@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -64,21 +65,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
                       "toxic int, plain array<int>, swapped array<int>", columns, lambda: Remembered(word_features))
     sample = sample.toPandas()
     toxic = sample["toxic"].to_numpy(float)
-    plain = [np.asarray(r, np.int64) for r in sample["plain"]]
-    chosen = telling_features(plain, toxic)
-    swapped = {i: keep(np.asarray(r, np.int64), chosen) for i, r in enumerate(sample["swapped"]) if r is not None}
-    return fit([keep(r, chosen) for r in plain], toxic, SIZE, swapped, FAIRNESS)
+    chosen = telling_features(sample["plain"], toxic)
+    plain = [keep(r, chosen) for r in sample.pop("plain")]
+    swapped = {i: keep(r, chosen) for i, r in enumerate(sample["swapped"]) if r is not None}
+    return fit(plain, toxic, SIZE, swapped, FAIRNESS)
 
 
 def keep(features: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    features = np.asarray(features, np.int32)
     return features[chosen[features]]
 
 
-def telling_features(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """Which features occur in toxic and other rows at rates that differ beyond chance (chi-square test)."""
-    features = np.concatenate([*rows, np.zeros(0, np.int64)])
-    of_row = np.repeat(toxic, [len(r) for r in rows]) if rows else np.zeros(0)
-    seen, hits = np.bincount(features, minlength=SIZE), np.bincount(features, of_row, SIZE)
+def telling_features(rows: Collection[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """Which features occur in toxic and other rows at rates that differ beyond chance (chi-square test).
+
+    No feature stands twice in a row, so each row adds one to the counts of its features.
+    """
+    seen, hits = np.zeros(SIZE), np.zeros(SIZE)
+    for features, label in zip(rows, toxic):
+        features = np.asarray(features, np.int32)
+        seen[features] += 1
+        hits[features] += label
     share = toxic.mean() if len(toxic) else 0.0
     spread = seen * share * (1 - share) * (1 - seen / max(1, len(rows)))
     with np.errstate(divide="ignore", invalid="ignore"):
