@@ -80,8 +80,8 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
 def document_perplexity(spark: SparkSession, tables: str) -> DataFrame:
     """Log probability of every document under a backoff model learned from four fifths of them."""
     docs = read_table(spark, tables, "documents")
-    model, counts = katz.fit_katz(docs.where(~held_out(5, 1)))
-    return katz.score_texts(docs, model, counts).select(
+    model, tables = katz.fit_katz(docs.where(~held_out(5, 1)))
+    return katz.score_texts(docs, model, tables).select(
         "doc_id", held_out(5, 1), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
 

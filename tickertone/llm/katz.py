@@ -4,20 +4,19 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.common import map_rows, raw_texts, stored
-from tickertone.session import run_folder
+from tickertone.llm.common import Remembered, map_rows, raw_texts, stored
 
 HEAD_WORDS = 1 << 16
-CONTEXT_WORDS = 1 << 11
+HEAD_PAIRS = 1 << 17
 DISCOUNTED = 5
 END = b"\n"  # no word holds white space, so this stands for the end of a text
-CONTEXT_FILES = 16
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -48,34 +47,62 @@ def discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return counts * factors[np.minimum(counts, DISCOUNTED + 1)]
 
 
+def pair_codes(codes: np.ndarray) -> np.ndarray:
+    """Code of each word of a text with the one before it; the text's end stands before its first word."""
+    turned = codes.view(np.uint64)
+    turned = (turned << np.uint64(1) | turned >> np.uint64(63)).view(np.int64)
+    return np.append(codes[-1:], codes[:-1]) ^ turned
+
+
+def discounted_column(n: Column, factors: np.ndarray) -> Column:
+    place = F.least(n, F.lit(DISCOUNTED + 1)).cast("int") + 1
+    return n * F.element_at(F.array(*map(F.lit, factors.tolist())), place)
+
+
 @dataclass
 class KatzModel:
-    """Model of the words that need no lookup in the count table: the most frequent ones.
+    """Totals of the model, and the values of its most frequent words and pairs, which need no lookup in its tables.
 
-    ``pairs[h, w]`` is log10 P(w | h) for seen pairs of context words, else NaN; ``backoff[h]``
-    is log10 of the weight that makes the probabilities after h sum to one.
+    Words and pairs stand by code, in order of the codes.
     """
 
     tokens: int
     distinct: int
     factors: np.ndarray
     unseen: float  # probability of all unknown words together
-    head: dict[bytes, int]
-    head_counts: np.ndarray
-    pairs: np.ndarray
-    backoff: np.ndarray
+    known_mass: float = 1.0
+    words: np.ndarray = None
+    word_counts: np.ndarray = None
+    backoff: np.ndarray = None
+    pairs: np.ndarray = None
+    gains: np.ndarray = None
 
     def single(self, counts: np.ndarray) -> np.ndarray:
         """Probability, without context, of a word with each training count."""
         known = discounted(counts, self.factors) / max(1, self.tokens)
         return np.where(counts > 0, known * self.scale, self.unseen)
 
+    def single_column(self, n: Column) -> Column:
+        """The same for a column of counts; null for unknown words."""
+        known = discounted_column(F.coalesce(n, F.lit(1)), self.factors) * (self.scale / max(1, self.tokens))
+        return F.when(n.isNull(), F.lit(self.unseen)).otherwise(known)
+
     @property
     def scale(self) -> float:
         """Fits the known words into the mass that the unseen leave."""
         return (1 - self.unseen) / self.known_mass if self.known_mass else 0.0
 
-    known_mass: float = 1.0
+
+class KatzTables(NamedTuple):
+    """Values of all words and pairs of the training texts.
+
+    ``words`` has (word, code, n, backoff), where backoff is log10 of the weight that makes the probabilities
+    after the word sum to one. ``pairs`` has (pair, n, gain), where gain is how much log10 P(word | word before)
+    exceeds the backoff weight times the probability without context.
+    """
+
+    words: DataFrame
+    pairs: DataFrame
 
 
 def count_words(training: DataFrame) -> DataFrame:
@@ -90,128 +117,127 @@ def count_words(training: DataFrame) -> DataFrame:
     return stored(rows.groupBy("word", "code").agg(F.sum("n").alias("n")), "word-counts")
 
 
-def count_pairs(training: DataFrame, head: dict[bytes, int], contexts: int) -> DataFrame:
-    """(context, follower, n) for neighbouring context words, kept as a table in files by context."""
-    spark = training.sparkSession
-    shared = spark.sparkContext.broadcast({w: i for w, i in head.items() if i < contexts})
-
-    def columns(batch):
-        known, end, found = shared.value, shared.value[END], []
+def count_pairs(training: DataFrame) -> DataFrame:
+    """(context, follower, n) of every distinct pair of neighbouring words, by code, ends of texts included."""
+    def columns(batch, known):
+        context, follower, pair = [], [], []
         for text in raw_texts(batch):
-            words = words_of(text)
-            ids = np.fromiter((known.get(w, -1) for w in words), np.int64, len(words))
-            before, after = np.append(end, ids), np.append(ids, end)
-            found.append((before * contexts + after)[(before >= 0) & (after >= 0)])
-        pairs, counts = np.unique(np.concatenate(found), return_counts=True)
-        return {"context": pairs // contexts, "follower": pairs % contexts, "n": counts}
+            codes = np.array([*map(known.__getitem__, words_of(text)), known[END]], np.int64)
+            context.append(np.append(codes[-1:], codes[:-1]))
+            follower.append(codes)
+            pair.append(pair_codes(codes))
+        _, first, counts = np.unique(np.concatenate(pair), return_index=True, return_counts=True)
+        return {"context": np.concatenate(context)[first], "follower": np.concatenate(follower)[first], "n": counts}
+
+    rows = map_rows(training.select(F.col("text").cast("string")), "context long, follower long, n long", columns,
+                    lambda: Remembered(word_code))
+    return rows.groupBy("context", "follower").agg(F.sum("n").alias("n"))
 
-    path = run_folder(spark, "word-pairs")
-    (map_rows(training.select(F.col("text").cast("string")), "context int, follower int, n long", columns)
-     .groupBy("context", "follower").agg(F.sum("n").alias("n"))
-     .withColumn("part", F.col("context") % CONTEXT_FILES).repartition("part", "follower")
-     .write.partitionBy("part").parquet(path))
-    return spark.read.schema("context int, follower int, n long, part int").parquet(path).drop("part")
+
+def counts_of_counts(counts: DataFrame) -> dict[int, int]:
+    """How many rows have each of the counts that are discounted, and the next one."""
+    return {r.n: r.rows for r in counts.where(F.col("n") <= DISCOUNTED + 1).groupBy("n")
+            .agg(F.count("*").alias("rows")).collect()}
 
 
 def fit_katz(training: DataFrame, head_words: int = HEAD_WORDS,
-             context_words: int = CONTEXT_WORDS) -> tuple[KatzModel, DataFrame]:
-    """The model and the count table of all words, from every training text.
+             head_pairs: int = HEAD_PAIRS) -> tuple[KatzModel, KatzTables]:
+    """The model of all words and all pairs of neighbouring words of every training text.
 
-    All words are counted. Pairs are modelled between the ``context_words`` most frequent words, which
-    bounds the part of the model that every task holds; other words follow and are followed without context.
+    Every task holds the ``head_words`` and ``head_pairs`` most frequent ones; the others are looked up in the tables.
     """
     counts = count_words(training)
-    with_count = {r.n: r.words for r in counts.groupBy("n").agg(F.count("*").alias("words"))
-                  .where(F.col("n") <= DISCOUNTED + 1).collect()}
+    with_count = counts_of_counts(counts)
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc(F.col("word") == END), F.desc("n"), "word").limit(head_words).select("word", "n").toPandas()
-    head = {bytes(word): i for i, word in enumerate(top["word"])}
-    head_counts = top["n"].to_numpy(np.int64)
-    contexts = min(context_words, len(top))
     factors = good_turing(with_count)
     lost = sum(r * with_count.get(r, 0) * (1 - factors[r]) for r in range(1, DISCOUNTED + 1))
-    known_mass = 1 - lost / max(1, tokens)
     unseen = min(0.5, max(lost, 0.5) / tokens) if tokens else 1.0
-    model = KatzModel(tokens, distinct, factors, unseen, head, head_counts,
-                      np.full((contexts, contexts), np.nan, np.float32), np.zeros(contexts), known_mass)
-    if contexts:
-        pairs = count_pairs(training, head, contexts).toPandas()  # no more than context_words squared
-        fill_pairs(model, *(pairs.pop(c).to_numpy() for c in ("context", "follower", "n")))
-    return model, counts
-
-
-def fill_pairs(model: KatzModel, context: np.ndarray, follower: np.ndarray, n: np.ndarray) -> None:
+    model = KatzModel(tokens, distinct, factors, unseen, 1 - lost / max(1, tokens))
+    tables = weigh_pairs(model, counts, count_pairs(training))
+    top = tables.words.orderBy(F.desc("n"), "code").limit(head_words).select("code", "n", "backoff").toPandas()
+    top = top.sort_values("code")
+    model.words, model.word_counts, model.backoff = (top[c].to_numpy() for c in ("code", "n", "backoff"))
+    top = tables.pairs.orderBy(F.desc("n"), "pair").limit(head_pairs).select("pair", "gain").toPandas()
+    top = top.sort_values("pair")
+    model.pairs, model.gains = (top[c].to_numpy() for c in ("pair", "gain"))
+    return model, tables
+
+
+def weigh_pairs(model: KatzModel, counts: DataFrame, pairs: DataFrame) -> KatzTables:
     """Discounted probabilities of the seen pairs, and the backoff weights that complete each context to one."""
-    size = len(model.backoff)
-    factors = good_turing(dict(enumerate(np.bincount(np.minimum(n, DISCOUNTED + 2)).tolist())))
-    total = model.head_counts[:size]
-    seen = discounted(n, factors) / total[context]
-    mass = np.bincount(context, seen, size)
+    followers = counts.select(F.col("code").alias("follower"), F.col("n").alias("follower_n"))
+    turned = F.shiftleft("follower", 1).bitwiseOR(F.shiftrightunsigned("follower", 63))
+    pairs = stored(pairs.join(followers, "follower").select(
+        "context", F.col("context").bitwiseXOR(turned).alias("pair"), "n", "follower_n"), "word-pairs")
+    seen = discounted_column(F.col("n"), good_turing(counts_of_counts(pairs)))
+    single = model.single_column(F.col("follower_n"))
     # at least half an occurrence stays for followers not seen
-    allowed = np.minimum(mass, 1 - 0.5 / total)
-    seen *= (allowed / np.where(mass > 0, mass, 1))[context]
-    lower = np.bincount(context, model.single(model.head_counts[follower]), size)
-    model.pairs[context, follower] = np.log10(seen)
-    model.backoff[:] = np.log10((1 - allowed) / (1 - lower))
-
-
-def score_texts(docs: DataFrame, model: KatzModel, counts: DataFrame) -> DataFrame:
+    allowed = F.least(F.col("seen") / F.col("total"), 1 - 0.5 / F.col("total"))
+    contexts = stored(
+        pairs.groupBy("context").agg(F.sum("n").alias("total"), F.sum(seen).alias("seen"), F.sum(single).alias("lower"))
+        .select("context", (allowed / F.col("seen")).alias("share"),
+                F.log10((1 - allowed) / (1 - F.col("lower"))).alias("backoff")), "word-contexts")
+    words = counts.join(contexts.withColumnRenamed("context", "code"), "code").select("word", "code", "n", "backoff")
+    gains = pairs.join(contexts, "context").select(
+        "pair", "n", (F.log10(seen * F.col("share") / single) - F.col("backoff")).cast("float").alias("gain"))
+    return KatzTables(stored(words, "word-values"), stored(gains, "pair-values"))
+
+
+def score_texts(docs: DataFrame, model: KatzModel, tables: KatzTables) -> DataFrame:
     """(doc_id, n_tokens, n_known, base_score, score) of every whole text, its end included.
 
     score is the model's log10 probability: a seen pair's own probability, else the backoff weight of the word before times
-    the probability without context. base_score adds half to every count and ignores context. Words outside
-    the model's head are looked up in ``counts`` by a join. Null and empty texts are just an end.
+    the probability without context. base_score adds half to every count and ignores context. Words and pairs outside
+    the model's head are looked up in ``tables`` by joins. Null and empty texts are just an end.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def columns(batch, scorer):
         return {"doc_id": batch.column("doc_id"), **dict(zip(
-            ("n_tokens", "n_known", "base_score", "score", "rare"), zip(*map(scorer.score, raw_texts(batch)))))}
+            ("n_tokens", "n_known", "base_score", "score", "words", "pairs"), zip(*map(scorer.score, raw_texts(batch)))))}
 
     parts = stored(map_rows(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")),
                             "doc_id long, n_tokens long, n_known long, base_score double, score double, "
-                            "rare array<long>", columns, lambda: TextScorer(shared.value))
+                            "words array<long>, pairs array<long>", columns, lambda: TextScorer(shared.value))
                    .withColumn("row", F.monotonically_increasing_id()), "text-scores")
     base = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / (model.tokens + 0.5 * (model.distinct + 1)))
-    factor = F.element_at(F.array(*map(F.lit, model.factors.tolist())),
-                          F.least(F.coalesce("n", F.lit(1)), F.lit(DISCOUNTED + 1)).cast("int") + 1)
-    single = F.when(F.col("n").isNull(), F.lit(model.unseen)).otherwise(
-        F.col("n") * factor * model.scale / max(1, model.tokens))
-    rare = (parts.select("row", F.explode("rare").alias("code")).join(counts.select("code", "n"), "code", "left")
-            .groupBy("row").agg(F.count("n").alias("more_known"), F.sum(base).alias("more_base"),
-                                F.sum(F.log10(single)).alias("more_score")))
+    words = (parts.select("row", F.explode("words").alias("code"))
+             .join(tables.words.select("code", "n", "backoff"), "code", "left")
+             .select("row", F.when(F.col("n").isNotNull(), 1).otherwise(0).alias("known"), base.alias("base"),
+                     (F.log10(model.single_column(F.col("n"))) + F.coalesce("backoff", F.lit(0.0))).alias("more")))
+    pairs = (parts.select("row", F.explode("pairs").alias("pair")).join(tables.pairs.select("pair", "gain"), "pair")
+             .select("row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.col("gain").alias("more")))
+    rest = words.union(pairs).groupBy("row").agg(
+        F.sum("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("more").alias("more_score"))
+
     def plus(column: str, more: str):
         return (F.col(column) + F.coalesce(more, F.lit(0))).alias(column)
 
-    return parts.drop("rare").join(rare, "row", "left").select(
+    return parts.drop("words", "pairs").join(rest, "row", "left").select(
         "doc_id", "n_tokens", plus("n_known", "more_known"), plus("base_score", "more_base"), plus("score", "more_score"))
 
 
+def found_in(codes: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the codes that stand in ``ordered``, and which codes do not."""
+    if not len(ordered):
+        return np.zeros(0, np.int64), np.ones(len(codes), bool)
+    places = np.minimum(np.searchsorted(ordered, codes), len(ordered) - 1)
+    missing = ordered[places] != codes
+    return places[~missing], missing
+
+
 class TextScorer:
-    """Scores the words of the model's head in place and hands on the codes of the others."""
+    """Scores the words and pairs of the model's head in place and hands on the codes of the others."""
 
     def __init__(self, model: KatzModel):
-        self.model, self.end = model, model.head.get(END, -1)
-        total = model.tokens + 0.5 * (model.distinct + 1)
-        self.base = np.log10((model.head_counts + 0.5) / total)
-        self.single = np.log10(model.single(model.head_counts))
-        self.nothing = np.log10(0.5 / total), np.log10(model.unseen)
-
-    def score(self, text: bytes) -> tuple[int, int, float, float, list[int]]:
-        words, known = words_of(text), self.model.head
-        if self.end < 0:  # learned from nothing
-            n = len(words) + 1
-            return n, 0, n * self.nothing[0], n * self.nothing[1], []
-        ids = np.fromiter([known.get(w, -1) for w in words] + [self.end], np.int64, len(words) + 1)
-        before, size = np.append(self.end, ids[:-1]), len(self.model.backoff)
-        common = ids[ids >= 0]
-        score = self.single[common].sum()
-        context = (before >= 0) & (before < size)
-        score += self.model.backoff[before[context]].sum()
-        both = context & (ids >= 0) & (ids < size)
-        before, after = before[both], ids[both]
-        pairs = self.model.pairs[before, after].astype(np.float64)
-        seen = ~np.isnan(pairs)
-        score += (pairs[seen] - self.model.backoff[before[seen]] - self.single[after[seen]]).sum()
-        rare = [word_code(words[i]) for i in np.flatnonzero(ids < 0)]
-        return len(ids), len(common), self.base[common].sum(), score, rare
+        self.model, self.codes = model, Remembered(word_code)
+        self.base = np.log10((model.word_counts + 0.5) / (model.tokens + 0.5 * (model.distinct + 1)))
+        self.single = np.log10(model.single(model.word_counts)) + model.backoff  # every word is followed by another or the end
+
+    def score(self, text: bytes) -> tuple[int, int, float, float, np.ndarray, np.ndarray]:
+        codes = np.array([*map(self.codes.__getitem__, words_of(text)), self.codes[END]], np.int64)
+        pairs = pair_codes(codes)
+        words, rare = found_in(codes, self.model.words)
+        seen, other = found_in(pairs, self.model.pairs)
+        score = self.single[words].sum() + self.model.gains[seen].sum()
+        return len(codes), len(words), self.base[words].sum(), score, codes[rare], pairs[other]
