@@ -7,14 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.llm import (decontaminate, katz, language, licenses, lines, neighbours, packing, quality, simhash,
-                            toxicity)
+from tickertone.llm import (decontaminate, divergence, katz, language, licenses, lines, neighbours, packing, quality,
+                            simhash, toxicity, urls)
 from tickertone.llm.common import id_fold
 from tickertone.sources.tables import read_table
 
 QUERY_EVERY = 100
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+# Hosts and starts of paths with their verdicts.
+SITE_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
+              ("com/fr/", "allow"), ("com/de/", "block")]
+
 
 def tokenizer_file(folder: str | None = None) -> str:
     """Path of the byte-level tokenizer, in ``folder`` or the one that TOKENIZER_DIR names."""
@@ -89,3 +93,13 @@ def document_perplexity(spark: SparkSession, tables: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, tables, "documents"))
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the word use of each source lies from the other sources and from the whole of its language."""
+    return divergence.source_divergence(read_table(spark, tables, "documents"))
+
+
+def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether the site rules allow or block the address of every page."""
+    return urls.judge_urls(read_table(spark, tables, "pages"), urls.build_url_list(spark, SITE_RULES))
