@@ -156,3 +156,75 @@ def test_backtest_folds_tile_the_later_windows(spark):
         assert [r.train_windows for r in folds] == [30, 40, 50]
         assert [r.test_windows for r in folds] == [10, 10, 10]
         assert all(np.isfinite(r.rmse) and r.rmse >= r.mae for r in folds)
+
+
+def test_half_saved_models_are_refused(spark, scratch):
+    facts = _facts(spark, ("A", "B"), 40)
+    with pytest.raises(store.IncompleteModelsError):
+        store.load_models(spark, f"{scratch}/models")
+    models = FJ.fit(facts, SMALL)
+    # A save that broke off after writing one model: rows without an entry among the saved versions.
+    models.where("ticker = 'A'").write.parquet(f"{scratch}/models/versions/0")
+    with pytest.raises(store.IncompleteModelsError):
+        store.load_models(spark, f"{scratch}/models")
+    store.save_models(models, f"{scratch}/models")
+    assert store.load_models(spark, f"{scratch}/models").count() == 2
+    # Another one, later: the complete version stays in use.
+    models.where("ticker = 'A'").write.parquet(f"{scratch}/models/versions/9")
+    assert store.load_models(spark, f"{scratch}/models").count() == 2
+
+
+def test_schedule_predicts_new_days_without_fitting(spark, scratch, monkeypatch):
+    facts = _facts(spark, ("A", "B"), 50).union(_facts(spark, ("short",), 30)).cache()
+    day = dt.date(2024, 1, 1)
+    trained_to = day + dt.timedelta(days=39)
+    FJ.train_schedule(spark, facts, trained_to, f"{scratch}/models", SMALL)
+
+    def fail(*args, **kwargs):
+        raise AssertionError("fitted again")
+
+    monkeypatch.setattr(FC, "fit_forecasters", fail)
+    found = FJ.predict_schedule(spark, facts, trained_to, f"{scratch}/models").orderBy("ticker", "day").collect()
+    assert [(r.ticker, r.day, r.trained_rows) for r in found] == [
+        (t, day + dt.timedelta(days=d), 40) for t in ("A", "B") for d in range(40, 50)]
+    assert found == FJ.predict_schedule(spark, facts, trained_to, f"{scratch}/models").orderBy("ticker", "day").collect()
+    # Other closes from a day on leave the forecasts up to that day alone.
+    from pyspark.sql import functions as F
+
+    cut = day + dt.timedelta(days=45)
+    changed = facts.withColumn("close", F.when(F.col("day") >= F.lit(cut), F.col("close") * 2).otherwise(F.col("close")))
+    again = FJ.predict_schedule(spark, changed, trained_to, f"{scratch}/models").orderBy("ticker", "day").collect()
+    for a, b in zip(found, again):
+        assert (a.predicted_close == b.predicted_close) == (a.day <= cut)
+
+
+def test_windows_cut_in_the_group_equal_the_window_operator(spark, monkeypatch):
+    from tickertone.operators import features as FE
+
+    facts = _facts(spark, ("A",), 45)
+    bounds = FE.scaler_bounds(facts)
+    scaled = FE.minmax_scale(facts, bounds)
+    model = FC.fit_forecasters(scaled, bounds, SMALL).first()
+    windows = FE.training_windows(scaled).orderBy("day").collect()
+    params, losses = lstm.train(np.array([w.x for w in windows]), np.array([w.y for w in windows]), SMALL, FC.ticker_seed("A"))
+    assert model.train_windows == 15
+    assert np.allclose(model.weights, lstm.flatten(params)) and np.allclose(model.losses, losses)
+
+
+def test_ablation_blinds_one_forecaster_to_sentiment(spark, scratch):
+    from pyspark.sql import functions as F
+
+    facts = _facts(spark, ("A", "B"), 60).union(_facts(spark, ("short",), 31)).cache()
+    first = {r.ticker: r for r in FJ.ablation(spark, facts, scratch, SMALL).collect()}
+    other = {r.ticker: r for r in FJ.ablation(spark, facts.withColumn("sentiment_index", -F.col("sentiment_index") / 3), scratch,
+                                              SMALL).collect()}
+    assert set(first) == {"A", "B"} == set(other)
+    rows = facts.where("ticker = 'A'").orderBy("day").collect()
+    tests = rows[-6:]
+    assert (first["A"].test_windows, first["A"].first_test_day) == (6, tests[0].day)
+    moves = [b.close - a.close for a, b in zip(rows[-7:], tests)]
+    assert first["A"].rmse_previous == pytest.approx(np.sqrt(np.mean(np.square(moves))))
+    for ticker in first:
+        for column in ("rmse_close_only", "mape_close_only", "rmse_previous", "mape_previous", "test_windows"):
+            assert first[ticker][column] == other[ticker][column]
+        assert first[ticker].rmse_sentiment != other[ticker].rmse_sentiment

@@ -151,3 +151,57 @@ def test_replayed_topics_leave_the_same_rows(spark, small, split_topics, scratch
         os.makedirs(f"{scratch}/daily_facts/written=9/_temporary/0", exist_ok=True)
         assert_same_rows(SPR.read_daily_closes(spark, scratch), con, SS.LIVE_PRICE_INGEST_SQL)
         assert_same_rows(SJ.read_daily_facts(spark, scratch), con, SS.LIVE_SENTIMENT_UPDATE_SQL)
+
+
+def test_posts_land_once_over_batches_restart_and_replay(spark, small, split_topics, scratch, tmp_path):
+    from pyspark.sql import functions as F
+
+    con = duck_for(small)
+    for _ in range(2):
+        SP.land_posts(spark, _stream(spark, split_topics, "post_messages"), scratch)
+    assert_same_rows(SP.read_posts(spark, scratch), con, SS.LAND_LIVE_POSTS_SQL)
+    read_table(spark, small, "post_messages").repartition(3, F.rand(3)).write.parquet(str(tmp_path / "post_messages"))
+    # The same table fed by a second reader of the topic, which has a checkpoint of its own.
+    os.rename(f"{scratch}/_checkpoints", f"{scratch}/_old_checkpoints")
+    SP.land_posts(spark, _stream(spark, str(tmp_path), "post_messages"), scratch)
+    assert_same_rows(SP.read_posts(spark, scratch), con, SS.LAND_LIVE_POSTS_SQL)
+
+
+def test_posts_are_told_apart_by_id_or_else_by_title_and_date(spark):
+    import datetime as dt
+
+    def record(offset, post, title, date, ups, minute):
+        return "t", 0, offset, dt.datetime(2024, 1, 1, 0, minute), title, date, ups, None, None, None, post
+
+    # Made-up deliveries: a renamed post, one sent twice, and two without an id that share a title.
+    rows = [record(1, "a", "Old name", "2024-01-01", 1, 5), record(2, "a", "New name", None, None, 9), record(2, "a", "New name", None, None, 9),
+            record(3, None, "New name", "2024-01-01", 7, 1), record(4, None, "New name", "2024-01-02", 8, 1),
+            record(5, None, "New name", "2024-01-01", 9, 1)]
+    found = SP.merge_posts(spark.createDataFrame(rows, SP.LANDED)).collect()
+    assert sorted((r.id or "", r.title, r.created_date or "", r.ups, r.first_ups, r.deliveries) for r in found) == [
+        ("", "New name", "2024-01-01", 9, 7, 2), ("", "New name", "2024-01-02", 8, 8, 1), ("a", "New name", "", None, 1, 2)]
+
+
+def test_backfill_inserts_missing_days_only(spark, small, split_topics, scratch):
+    from tickertone.operators.prices import daily_closes
+
+    topic = lambda: _stream(spark, split_topics, "price_messages")
+    kw = read_table(spark, small, "keywords")
+    SPR.ingest_prices(spark, topic(), scratch)
+    SP.score_updates(spark, _stream(spark, split_topics, "post_messages"), kw, scratch)
+    before = set(SJ.read_daily_facts(spark, scratch).collect())
+    closes = daily_closes(read_table(spark, small, "price_bars"))
+    SPR.backfill_closes(spark, closes, scratch)
+    once = sorted(SJ.read_daily_facts(spark, scratch).select("ticker", "day", "close").collect())
+    assert before <= set(SJ.read_daily_facts(spark, scratch).collect())
+    assert len(once) > len(before)
+    SPR.backfill_closes(spark, closes.withColumn("close", closes["close"] + 1), scratch)
+    assert sorted(SJ.read_daily_facts(spark, scratch).select("ticker", "day", "close").collect()) == once
+
+
+def test_live_close_takes_over_a_backfilled_one(spark, small, split_topics, scratch):
+    closes = read_table(spark, small, "price_bars").selectExpr("ticker", "to_date(substring(date, 1, 10)) as day", "-1d as close").distinct()
+    SPR.backfill_closes(spark, closes, scratch)
+    SPR.ingest_prices(spark, _stream(spark, split_topics, "price_messages"), scratch)
+    con = duck_for(small)
+    assert_same_rows(SPR.read_daily_closes(spark, scratch).where("close <> -1"), con, SS.LIVE_PRICE_INGEST_SQL)

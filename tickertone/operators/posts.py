@@ -76,7 +76,7 @@ def to_post_message(subs: DataFrame) -> DataFrame:
     )
 
 
-def news_columns(posts: DataFrame, ticker) -> DataFrame:
+def news_columns(posts: DataFrame, ticker, keep: Sequence[str] = ()) -> DataFrame:
     """The per-company export layout: ticker, id, title, day, votes, flair, coins, score, comments."""
     return posts.select(
         F.lit(ticker).alias("ticker") if isinstance(ticker, str) else ticker.alias("ticker"),
@@ -84,7 +84,7 @@ def news_columns(posts: DataFrame, ticker) -> DataFrame:
         epoch_to_day("created").alias("day"),
         "ups", "link_flair_text",
         award_coins("all_awardings").alias("sum_coin"),
-        "score", "num_comments",
+        "score", "num_comments", *keep,
     )
 
 
@@ -191,11 +191,16 @@ def match_tickers(df: DataFrame, keywords: DataFrame, keys: Sequence[str],
             .select(*keys, "ticker"))
 
 
-def company_news(subs: DataFrame, keywords: DataFrame) -> DataFrame:
-    """News posts routed to each company they name: one row per (ticker, id), latest crawl."""
-    news = filter_flair(latest_submissions(subs.select(*SEARCH_FIELDS)), "News")
-    routed = match_tickers(news, keywords, ["id"])
-    return news_columns(news.join(routed, "id"), F.col("ticker"))
+def company_news(subs: DataFrame, keywords: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """News posts routed to each company they name: one row per (ticker, id), latest crawl.
+
+    ``keep`` names further columns of the post to carry along. The posts' few columns ride through the
+    keyword match, so the dump is read and deduplicated once.
+    """
+    fields = [*SEARCH_FIELDS, *[c for c in keep if c not in SEARCH_FIELDS]]
+    news = filter_flair(latest_submissions(subs.select(*fields)), "News")
+    shaped = news_columns(news, F.lit(None).cast("string"), keep).drop("ticker")
+    return match_tickers(shaped, keywords, shaped.columns).select("ticker", *shaped.columns)
 
 
 def _current_posts(subs: DataFrame, subreddits: Sequence[str]) -> DataFrame:

@@ -1,6 +1,15 @@
 """Expected-result SQL (DuckDB dialect) for the analysis jobs, used by the tests."""
 
-from tickertone.plans.sentiment_sql import DAILY_CLOSES, HISTORICAL_INDEX
+from tickertone.plans.prices_sql import SPLIT_ADJUSTED_CLOSES_SQL
+from tickertone.plans.sentiment_sql import (
+    DAILY_CLOSES,
+    DAY,
+    ENGAGEMENT,
+    HISTORICAL_INDEX,
+    LABEL,
+    LATEST_NEWS,
+    SCORED_NEWS,
+)
 
 SENTIMENT_RETURN_CORRELATION_SQL = f"""WITH {HISTORICAL_INDEX}, {DAILY_CLOSES},
 facts AS (SELECT i.ticker, i.day, c.close, i.sentiment_index FROM idx i JOIN closes c USING (ticker, day)),
@@ -15,3 +24,47 @@ SELECT ticker, lag, count(*)::BIGINT AS pairs,
        CASE WHEN count(*) >= 2 AND stddev_samp(s) > 0 AND stddev_samp(ret) > 0 THEN corr(s, ret) END
          AS correlation
 FROM pairs GROUP BY ticker, lag"""
+
+
+AUTHOR_INFLUENCE_SQL = f"""WITH {LATEST_NEWS},
+news AS (SELECT r.ticker, l.id, {DAY} AS day, nullif(l.author, '[deleted]') AS author, abs({ENGAGEMENT}) AS weight
+         FROM latest l JOIN routed r USING (id)),
+totals AS (SELECT ticker, count(*) AS n, sum(weight) AS w FROM news GROUP BY ticker)
+SELECT ticker, author, count(*)::BIGINT AS posts, count(DISTINCT day)::BIGINT AS active_days,
+       count(*) / any_value(n) AS post_share, CASE WHEN any_value(w) <> 0 THEN sum(weight) / any_value(w) END AS weight_share
+FROM news JOIN totals USING (ticker) WHERE author IS NOT NULL GROUP BY ticker, author"""
+
+TRAINING_SERVING_SKEW_SQL = f"""WITH {LATEST_NEWS},
+news AS (SELECT r.ticker, {DAY} AS day, {LABEL} AS label, {ENGAGEMENT} AS trained,
+                0.4::DOUBLE * coalesce(ups, 0) + 0.3::DOUBLE * coalesce(total_awards_received, 0)
+                + 0.3::DOUBLE * coalesce(score, 0) AS served
+         FROM latest l JOIN routed r USING (id)),
+days AS (SELECT ticker, day, count(*) AS posts,
+                tanh(avg(CASE label WHEN 'negative' THEN -trained ELSE trained END) / 2) AS t,
+                tanh(avg(CASE label WHEN 'negative' THEN -served WHEN 'neutral' THEN 0 ELSE served END) / 2) AS s
+         FROM news GROUP BY ticker, day)
+SELECT ticker, sum(posts)::BIGINT AS posts, count(*)::BIGINT AS days, avg(abs(t - s)) AS mean_gap, max(abs(t - s)) AS max_gap,
+       count_if(t > 0 AND s < 0 OR t < 0 AND s > 0)::BIGINT AS opposite_days
+FROM days GROUP BY ticker"""
+
+# Every post is compared with every session of its company here; the job avoids that.
+SESSION_SENTIMENT_FACTS_SQL = f"""WITH {SCORED_NEWS}, {DAILY_CLOSES},
+sessions AS (SELECT ticker, day, close FROM closes WHERE ticker IN (SELECT ticker FROM keywords)),
+placed AS (SELECT p.ticker, p.day AS posted, p.signed_score,
+                  (SELECT min(s.day) FROM sessions s WHERE s.ticker = p.ticker AND s.day >= p.day) AS day
+           FROM scored p WHERE p.day >= (SELECT min(s.day) FROM sessions s WHERE s.ticker = p.ticker))
+SELECT s.ticker, s.day, s.close, count(p.posted)::BIGINT AS posts, (count(*) FILTER (p.posted < s.day))::BIGINT AS carried_posts,
+       coalesce(avg(p.signed_score), 0) AS overall_score, 2 / (1 + exp(-coalesce(avg(p.signed_score), 0))) - 1 AS sentiment_index
+FROM sessions s LEFT JOIN placed p USING (ticker, day) GROUP BY s.ticker, s.day, s.close"""
+
+PRICE_MOVES_AROUND_PEAKS_SQL = f"""WITH {HISTORICAL_INDEX}, {DAILY_CLOSES}, adjusted AS ({SPLIT_ADJUSTED_CLOSES_SQL}),
+sessions AS (SELECT ticker, row_number() OVER (PARTITION BY ticker ORDER BY day) AS i, overall_score AS s, adjusted_close AS c
+             FROM idx JOIN closes USING (ticker, day) LEFT JOIN adjusted USING (ticker, day)),
+spread AS (SELECT ticker, avg(s) AS m, stddev_samp(s) AS d FROM sessions GROUP BY ticker),
+moves AS (SELECT p.ticker, (t.i - p.i)::INTEGER AS "offset", t.c / b.c - 1 AS move,
+                 CASE WHEN p.s > m + 2 * d THEN 'up' WHEN p.s < m - 2 * d THEN 'down' END AS direction
+          FROM sessions p JOIN spread USING (ticker) JOIN sessions b ON b.ticker = p.ticker AND b.i = p.i - 1 AND b.c <> 0
+          JOIN sessions t ON t.ticker = p.ticker AND t.i BETWEEN p.i - 5 AND p.i + 5 AND t.c IS NOT NULL),
+usual AS (SELECT ticker, "offset", avg(move) AS usual_move FROM moves GROUP BY 1, 2)
+SELECT ticker, direction, "offset", count(*)::BIGINT AS peaks, avg(move) AS mean_move, any_value(usual_move) AS usual_move
+FROM moves JOIN usual USING (ticker, "offset") WHERE direction IS NOT NULL GROUP BY 1, 2, 3"""

@@ -8,10 +8,10 @@ stored with its model; every later scaling of that ticker reuses them.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from fractions import Fraction
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ from tickertone.operators import features as FE
 from tickertone.operators import forecast as FC
 from tickertone.operators import metrics as M
 from tickertone.operators.lstm import ForecasterConfig
-from tickertone.operators.prices import latest_bar_day, lookback_bounds
+from tickertone.operators.prices import as_date, latest_bar_day, lookback_bounds
 from tickertone.operators.sentiment import DEFAULT_END, DEFAULT_START
 from tickertone.plans.sentiment import facts_frame
 from tickertone.session import checkpoint_root, run_folder
@@ -36,17 +36,21 @@ def store_facts(facts: DataFrame, path: str) -> DataFrame:
     return facts.sparkSession.read.schema(schemas.DAILY_FACTS).parquet(path)
 
 
-def training_bounds(facts: DataFrame, length: int = FE.WINDOW_LENGTH,
-                    fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """Scaler bounds from the rows the training windows use: the first 30 + floor(fraction*m)
-    rows of each ticker with m = n - 30 windows."""
+def training_rows(facts: DataFrame, length: int = FE.WINDOW_LENGTH, fraction: float = TRAIN_FRACTION) -> DataFrame:
+    """The facts that training windows use: the first ``length`` + floor(fraction*m) of each ticker, which has
+    m = n - ``length`` windows. The first test day follows them."""
     w = Window.partitionBy("ticker").orderBy("day")
     n = F.count(F.lit(1)).over(Window.partitionBy("ticker"))
     m = F.greatest(n - length, F.lit(0))
-    train_rows = length + F.floor(F.lit(fraction) * m)
-    used = (facts.withColumn("_rn", F.row_number().over(w)).withColumn("_keep", train_rows)
-            .where(F.col("_rn") <= F.col("_keep")))
-    return FE.scaler_bounds(used.drop("_rn", "_keep"))
+    used = (facts.withColumn("_rn", F.row_number().over(w))
+            .withColumn("_keep", length + F.floor(F.lit(fraction) * m)))
+    return used.where(F.col("_rn") <= F.col("_keep")).drop("_rn", "_keep")
+
+
+def training_bounds(facts: DataFrame, length: int = FE.WINDOW_LENGTH,
+                    fraction: float = TRAIN_FRACTION) -> DataFrame:
+    """Scaler bounds from the rows that the training windows use."""
+    return FE.scaler_bounds(training_rows(facts, length, fraction))
 
 
 def split_windows(facts: DataFrame, bounds: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
@@ -55,11 +59,12 @@ def split_windows(facts: DataFrame, bounds: DataFrame, fraction: float = TRAIN_F
     return FE.chronological_split(windows, fraction)
 
 
-def fit(facts: DataFrame, config: ForecasterConfig | None = None, profile: str = "historical") -> DataFrame:
-    """Fit one model per ticker on its training windows; bounds from training rows."""
-    bounds = training_bounds(facts)
-    windows = split_windows(facts, bounds).where(F.col("split") == "train")
-    return FC.fit_forecasters(windows, bounds, config, profile)
+def fit(facts: DataFrame, config: ForecasterConfig | None = None, profile: str = "historical",
+        fraction: float = TRAIN_FRACTION) -> DataFrame:
+    """Fit one model per ticker on the first ``fraction`` of its windows; bounds from the rows they use."""
+    rows = training_rows(facts, fraction=fraction)
+    bounds = FE.scaler_bounds(rows)
+    return FC.fit_forecasters(FE.minmax_scale(rows, bounds), bounds, config, profile)
 
 
 def facts_fingerprint(facts: DataFrame) -> str:
@@ -72,33 +77,24 @@ def facts_fingerprint(facts: DataFrame) -> str:
 
 def train_and_store(spark: SparkSession, facts: DataFrame, out: str,
                     config: ForecasterConfig | None = None, profile: str = "historical",
-                    reuse: bool = True) -> DataFrame:
+                    reuse: bool = True, fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Fit per-ticker models and store them; returns the stored table.
 
     Training is deterministic (per-ticker seeds, inputs in day order), so
     models are filed below the checkpoint root under a fingerprint of the
-    facts and the config. With ``reuse``, a job finding models for the same
+    facts and the config. With ``reuse``, a job finding complete models for the same
     facts and config loads them instead of fitting again.
     """
     cfg = config or ForecasterConfig()
-    digest = hashlib.sha256(f"{facts_fingerprint(facts)}|{cfg.to_json()}|{profile}".encode()).hexdigest()
-    path = f"{checkpoint_root(spark)}/model_registry/{digest[:32]}"
-    if not reuse:
-        path = f"{out}/models"
-    else:
+    key = f"{facts_fingerprint(facts)}|{cfg.to_json()}|{profile}|{fraction}"
+    digest = hashlib.sha256(key.encode()).hexdigest()
+    path = f"{checkpoint_root(spark)}/model_registry/{digest[:32]}" if reuse else f"{out}/models"
+    if reuse:
         try:
-            models = store.load_models(spark, path)
-            if models.limit(1).count() > 0:
-                return models
-        except AnalysisException:
+            return store.load_models(spark, path)
+        except store.IncompleteModelsError:
             pass
-    fitted = fit(facts, cfg, profile)
-    try:
-        store.save_models(fitted, path)
-    except AnalysisException:
-        # The registry entry exists but holds nothing usable: keep this fit in the job's folder.
-        path = f"{out}/models"
-        store.save_models(fitted, path)
+    store.save_models(fit(facts, cfg, profile, fraction), path)
     return store.load_models(spark, path)
 
 
@@ -184,12 +180,13 @@ def append_predictions(spark: SparkSession, tables_dir: str, output_dir: str | N
 
 
 def batch_predict_close(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                        config: ForecasterConfig | None = None) -> DataFrame:
+                        config: ForecasterConfig | None = None, models_dir: str | None = None) -> DataFrame:
     """Predict each day's close from the live daily-facts store and saved models, and append.
 
     The store is filled from the price and post topics. Rows without a close
-    are dropped and a missing sentiment counts as 0 before windowing. Models
-    are fitted on the store's facts, saved, and loaded back for prediction.
+    are dropped and a missing sentiment counts as 0 before windowing. With ``models_dir``, the
+    models saved there are used and nothing is fitted; without it, models are first fitted on the store's
+    facts and saved.
     """
     from tickertone.plans.live_streams import live_sentiment_update
 
@@ -197,12 +194,85 @@ def batch_predict_close(spark: SparkSession, tables_dir: str, output_dir: str |
     live = live_sentiment_update(spark, tables_dir, f"{out}/store")
     facts = store_facts(live.where(F.col("close").isNotNull())
                         .fillna({"sentiment_index": 0.0}), f"{out}/facts")
-    models = train_and_store(spark, facts, out, config, profile="live")
-    windows = FE.inference_windows(FE.minmax_scale(facts, FC.model_bounds(models)))
-    store.append_predictions(FC.predict_windows(windows, models), f"{out}/predictions")
+    models = (store.load_models(spark, models_dir) if models_dir
+              else train_and_store(spark, facts, out, config, profile="live"))
+    store.append_predictions(predict_from(facts, models), f"{out}/predictions")
     return store.read_predictions(spark, f"{out}/predictions")
 
 
+def predict_from(facts: DataFrame, models: DataFrame, after=None) -> DataFrame:
+    """Predicted close of every fact day later than ``after``, from saved models and the 30 facts before the day."""
+    windows = FE.inference_windows(FE.minmax_scale(facts, FC.model_bounds(models)))
+    if after is not None:
+        windows = windows.where(F.col("day") > F.lit(after))
+    return FC.predict_windows(windows, models)
+
+
+def train_schedule(spark: SparkSession, facts: DataFrame, trained_to: dt.date, models_dir: str,
+                   config: ForecasterConfig | None = None) -> None:
+    """Fit every ticker on all its facts up to ``trained_to`` and save the models in ``models_dir``."""
+    known = facts.where(F.col("day") <= F.lit(trained_to))
+    store.save_models(fit(known, config, "scheduled", fraction=1.0), models_dir)
+
+
+def predict_schedule(spark: SparkSession, facts: DataFrame, trained_to: dt.date, models_dir: str) -> DataFrame:
+    """Forecasts for the fact days after ``trained_to`` from the models saved in ``models_dir``, without fitting.
+
+    Columns: ticker, day, close, predicted_close, trained_rows (facts that the model was fitted on).
+    """
+    models = store.load_models(spark, models_dir)
+    rows = models.select("ticker", (F.col("train_windows") + FE.WINDOW_LENGTH).alias("trained_rows"))
+    return (predict_from(facts, models, trained_to).join(facts.select("ticker", "day", "close"), ["ticker", "day"])
+            .join(rows, "ticker").select("ticker", "day", "close", "predicted_close", "trained_rows"))
+
+
+def scheduled_forecasts(spark: SparkSession, tables_dir: str, output_dir: str | None = None, as_of=None, trained_to=None,
+                        days: int = 1095, classifier=None, config: ForecasterConfig | None = None) -> DataFrame:
+    """Retrain on ``days`` calendar days up to ``trained_to``, save the models, and predict the days up to ``as_of`` with them.
+
+    ``as_of`` is the latest bar day unless given, and ``trained_to`` 30 calendar days earlier. Run
+    ``predict_schedule`` alone to forecast later days from the same models.
+    """
+    out = output_dir or run_folder(spark, "scheduled_forecasts")
+    end = as_date(as_of or latest_bar_day(read_table(spark, tables_dir, "price_bars")).first()[0] or DEFAULT_END)
+    last = as_date(trained_to) if trained_to else end - dt.timedelta(days=30)
+    facts = store_facts(facts_frame(spark, tables_dir, classifier, last - dt.timedelta(days=days), end), f"{out}/facts")
+    train_schedule(spark, facts, last, f"{out}/models", config)
+    predict_schedule(spark, facts, last, f"{out}/models").write.parquet(f"{out}/forecasts")
+    return spark.read.parquet(f"{out}/forecasts")
+
+
+def ablation(spark: SparkSession, facts: DataFrame, out: str, config: ForecasterConfig | None = None) -> DataFrame:
+    """Test errors per ticker of forecasts from sentiment and close, from the close alone, and of the previous close.
+
+    The second forecaster has the same layout, windows and seed; its sentiment is 0 on every day.
+    """
+    blind = facts.withColumn("sentiment_index", F.lit(0.0))
+    errors = None
+    for name, seen in (("sentiment", facts), ("close_only", blind)):
+        scored = scored_test_rows(seen, train_and_store(spark, seen, out, config))
+        if errors is None:
+            previous = scored.withColumn("predicted", F.col("prev"))
+            tests = scored.groupBy("ticker").agg(F.count("*").alias("test_windows"), F.min("day").alias("first_test_day"))
+            errors = tests.join(_errors(previous, "previous"), "ticker")
+        errors = errors.join(_errors(scored, name), "ticker")
+    names = ("sentiment", "close_only", "previous")
+    return errors.select("ticker", "test_windows", "first_test_day", *[f"{m}_{n}" for m in ("rmse", "mape") for n in names])
+
+
+def _errors(scored: DataFrame, name: str) -> DataFrame:
+    return M.evaluate(scored).select("ticker", F.col("rmse").alias(f"rmse_{name}"), F.col("mape").alias(f"mape_{name}"))
+
+
+def sentiment_ablation(spark: SparkSession, tables_dir: str, output_dir: str | None = None, classifier=None,
+                       config: ForecasterConfig | None = None) -> DataFrame:
+    """Whether sentiment improves the forecast over the close alone, and over repeating the previous close."""
+    out = output_dir or run_folder(spark, "sentiment_ablation")
+    facts = store_facts(facts_frame(spark, tables_dir, classifier), f"{out}/facts")
+    ablation(spark, facts, out, config).write.parquet(f"{out}/errors")
+    return spark.read.parquet(f"{out}/errors")
+
+
 def backtest(facts: DataFrame, config: ForecasterConfig | None = None, folds: int = 3,
              first_fraction: float = 0.5, length: int = FE.WINDOW_LENGTH) -> DataFrame:
     """Walk-forward evaluation: per ticker with m windows, fold k trains on the windows before
@@ -236,7 +306,7 @@ def backtest(facts: DataFrame, config: ForecasterConfig | None = None, folds: in
     spans = keyed.select("ticker", "day", "_i", "_lo", "_hi")
     windows = FE.training_windows(scaled, length).join(spans, ["ticker", "day"])
     j = F.col("_i") - length
-    train = windows.where(j < F.col("_lo")).select("ticker", "day", "x", "y")
+    train = scaled.join(spans.where(F.col("_i") < F.col("_lo") + length), ["ticker", "day"])
     test = windows.where((j >= F.col("_lo")) & (j < F.col("_hi"))).select("ticker", "day", "x")
     # Fitted once: the models are checkpointed before they are used.
     models = FC.fit_forecasters(train, bounds, config).checkpoint(eager=True)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertone.operators.prices import daily_closes, with_sound_closes
 from tickertone.plans.sentiment import apply_scores
 from tickertone.session import run_folder
 from tickertone.sources.messages import read_messages
@@ -88,3 +89,19 @@ def read_daily_facts_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     out = out_dir or run_folder(spark, "read_daily_facts")
     live_sentiment_update(spark, tables_dir, out)
     return read_daily_facts(spark, out)
+
+
+def land_live_posts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The post topic as a table that holds each post once, in its latest state."""
+    out = out_dir or run_folder(spark, "land_live_posts")
+    SP.land_posts(spark, _topic(spark, tables_dir, "post_messages"), out)
+    return SP.read_posts(spark, out)
+
+
+def backfill_daily_facts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The streamed daily facts completed from the landed bar history, with both closes and how they compare."""
+    out = out_dir or run_folder(spark, "backfill_daily_facts")
+    SPR.ingest_prices(spark, _topic(spark, tables_dir, "price_messages"), out)
+    closes = daily_closes(with_sound_closes(read_table(spark, tables_dir, "price_bars")))
+    SPR.backfill_closes(spark, closes, out)
+    return SPR.compare_closes(spark, closes, out)

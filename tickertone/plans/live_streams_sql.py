@@ -1,6 +1,6 @@
 """Expected-result SQL (DuckDB dialect) for the streaming jobs' final tables, used by the tests."""
 
-from tickertone.plans.prices_sql import POSTS_PARSED, PRICE_BARS_PARSED
+from tickertone.plans.prices_sql import POSTS_PARSED, PRICE_BARS_PARSED, SOUND_BARS
 
 READ_MESSAGE_STREAM_SQL = """SELECT topic, "partition", "offset",
   timezone('UTC', "timestamp") AS "timestamp", decode(value) AS value FROM post_messages"""
@@ -42,3 +42,22 @@ FROM daily"""
 LIVE_SENTIMENT_UPDATE_SQL = f"""WITH {PRICE_CANDIDATES}, {ROUTED_LIVE}
 SELECT f.ticker, f.day, f.close, 2 / (1 + exp(-d.overall_score)) - 1 AS sentiment_index
 FROM facts f LEFT JOIN daily d USING (ticker, day)"""
+
+LAND_LIVE_POSTS_SQL = f"""WITH {POSTS_PARSED},
+named AS (SELECT *, CASE WHEN id IS NULL THEN title END AS t, CASE WHEN id IS NULL THEN created_date END AS d,
+                 ("timestamp", "partition", "offset") AS place FROM valid),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY id, t, d ORDER BY place DESC) AS last,
+                  row_number() OVER (PARTITION BY id, t, d ORDER BY place) AS first FROM named)
+SELECT id, max(title) FILTER (last = 1) AS title, max(created_date) FILTER (last = 1) AS created_date,
+       max(ups) FILTER (last = 1) AS ups, max(link_flair_text) FILTER (last = 1) AS link_flair_text,
+       max(sum_coin) FILTER (last = 1) AS sum_coin, max(score) FILTER (last = 1) AS score, max(ups) FILTER (first = 1) AS first_ups,
+       timezone('UTC', min("timestamp")) AS first_seen, timezone('UTC', max("timestamp")) AS last_seen, count(*)::BIGINT AS deliveries
+FROM ranked GROUP BY id, t, d"""
+
+BACKFILL_DAILY_FACTS_SQL = f"""WITH {PRICE_CANDIDATES}, {SOUND_BARS},
+landed AS (SELECT ticker, day, max(close) AS bar_close FROM bars WHERE close IS NOT NULL GROUP BY 1, 2),
+live AS (SELECT ticker, day, close AS live_close FROM facts)
+SELECT ticker, day, coalesce(live_close, bar_close) AS close, live_close, bar_close,
+       CASE WHEN live_close IS NULL THEN 'bar_only' WHEN bar_close IS NULL THEN 'live_only'
+            WHEN live_close = bar_close THEN 'equal' ELSE 'differs' END AS status
+FROM live FULL JOIN landed USING (ticker, day)"""

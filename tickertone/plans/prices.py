@@ -70,3 +70,13 @@ def daily_price_fetch(spark: SparkSession, tables_dir: str, as_of=None, days: in
 def parse_price_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price message bytes to one typed row per bar."""
     return PR.parse_price_messages(read_table(spark, tables_dir, "price_messages"), keep=())
+
+
+def split_adjusted_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every daily close restated for the stock splits after it."""
+    return PR.split_adjusted_closes(_bars(spark, tables_dir))
+
+
+def audit_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing and conflicting closes, splits and short histories, before a forecaster is trained on them."""
+    return PR.audit_bars(_bars(spark, tables_dir))

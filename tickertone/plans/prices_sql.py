@@ -77,3 +77,28 @@ SIGNED_SCORE_LIVE_SQL = f'WITH {POSTS_PARSED} SELECT "partition", "offset", sent
 
 GLOBAL_MEAN_SCORE_SQL = f"""WITH {POSTS_PARSED}
 SELECT avg(signed_score) AS overall_score, count(*)::BIGINT AS records FROM live"""
+
+SOUND_BARS = f"""bars AS (SELECT ticker, {BAR_DAY} AS day, CASE WHEN NOT isnan(close) THEN close END AS close, splitFactor
+                  FROM price_bars WHERE {BAR_DAY} IS NOT NULL)"""
+
+SPLIT_ADJUSTED_CLOSES_SQL = f"""WITH {SOUND_BARS},
+days AS (SELECT ticker, day, max(close) AS close,
+                coalesce(max(splitFactor) FILTER (splitFactor > 0 AND NOT isnan(splitFactor)), 1) AS factor
+         FROM bars GROUP BY 1, 2),
+later AS (SELECT *, coalesce(product(factor) OVER (PARTITION BY ticker ORDER BY day DESC
+                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1) AS later_factor FROM days)
+SELECT ticker, day, close, later_factor, close / later_factor AS adjusted_close FROM later WHERE close IS NOT NULL"""
+
+AUDIT_PRICE_BARS_SQL = f"""WITH {SOUND_BARS},
+days AS (SELECT ticker, day, max(close) AS close, count(DISTINCT close) AS closes,
+                bool_or(splitFactor IS NOT NULL AND splitFactor <> 1) AS split FROM bars GROUP BY 1, 2),
+spans AS (SELECT ticker, min(day) AS lo, max(day) AS hi, count(close) AS n FROM days GROUP BY ticker),
+told AS (
+  SELECT s.ticker, d.day, 'missing_close' AS problem FROM spans s JOIN (SELECT DISTINCT day FROM days) d ON d.day BETWEEN lo AND hi
+  WHERE NOT EXISTS (SELECT 1 FROM days c WHERE c.ticker = s.ticker AND c.day = d.day AND c.close IS NOT NULL)
+  UNION ALL SELECT ticker, day, 'conflicting_close' FROM days WHERE closes > 1
+  UNION ALL SELECT ticker, day, 'split' FROM days WHERE split
+  UNION ALL SELECT ticker, hi, 'short_history' FROM spans WHERE n < 31)
+SELECT t.ticker, t.day, problem, d.close,
+       (SELECT arg_max(e.close, e.day) FROM days e WHERE e.ticker = t.ticker AND e.day < t.day AND e.close IS NOT NULL) AS previous_close
+FROM told t LEFT JOIN days d ON d.ticker = t.ticker AND d.day = t.day"""

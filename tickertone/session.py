@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,3 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def new_version() -> str:
+    """A new folder name that sorts after those given earlier."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex}"

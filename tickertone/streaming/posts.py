@@ -10,6 +10,7 @@ from tickertone.functions.columns import engagement_live, signed_live, squash
 from tickertone.functions.lexicon import default_classifier
 from tickertone.operators.live import valid_posts
 from tickertone.operators.posts import keyword_profile, match_tickers
+from tickertone.schemas import POST_MESSAGE
 from tickertone.sources.messages import decode_messages
 from tickertone.streaming.store import ensure_log, read_log, run_stream, write_batch
 
@@ -25,6 +26,12 @@ SCORE_LOG = T.StructType([
     T.StructField("day", T.DateType()), T.StructField("signed_score", T.DoubleType()),
 ])
 
+LANDED = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
+    *[f for f in POST_MESSAGE.fields if f.name != "ticker"],
+])
+
 DAILY = T.StructType([
     T.StructField("ticker", T.StringType()), T.StructField("day", T.DateType()),
     T.StructField("score_sum", T.DoubleType()), T.StructField("records", T.LongType()),
@@ -145,3 +152,44 @@ def read_daily_scores(spark: SparkSession, out_dir: str) -> DataFrame:
     scores = read_log(spark, f"{out_dir}/record_scores", SCORE_LOG).dropDuplicates([*RECORD_KEYS, "ticker", "day"])
     overall = F.avg("signed_score")
     return scores.groupBy("ticker", "day").agg(overall.alias("overall_score"), squash(overall).alias("sentiment_index"))
+
+
+def land_posts(spark: SparkSession, messages: DataFrame, out_dir: str, trigger: dict | None = None):
+    """Store every valid post record with its position; ``read_posts`` makes the table of posts from them.
+
+    A stored record is never changed, so a batch that is written again or a topic that is read again
+    only repeats positions that the log already holds.
+    """
+    log = f"{out_dir}/post_records"
+    ensure_log(spark, log, LANDED)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_batch(valid_posts(batch, keep=("topic", "timestamp")).select(*LANDED.fieldNames()), log)
+
+    return run_stream(messages.writeStream.foreachBatch(store), f"{out_dir}/_checkpoints/post_records", trigger)
+
+
+def merge_posts(records: DataFrame) -> DataFrame:
+    """Each post once, in its latest state, from all its deliveries.
+
+    Records with the same id are one post; records without an id are one post when title and
+    created_date agree. The record delivered last (by timestamp, partition and offset) gives the fields,
+    the first one ``first_ups``. Each record counts once however often it is given. Grouping
+    combines deliveries before the shuffle, so a post that is sent very often does not burden one task.
+    """
+    order = F.struct("timestamp", "partition", "offset")
+    state = ["title", "created_date", "ups", "link_flair_text", "sum_coin", "score"]
+    nameless = F.col("id").isNull()
+    posts = (records.dropDuplicates(RECORD_KEYS)
+             .groupBy("id", F.when(nameless, F.col("title")).alias("_title"),
+                      F.when(nameless, F.col("created_date")).alias("_created"))
+             .agg(F.max_by(F.struct(*state), order).alias("last"), F.min_by(F.struct("ups"), order).alias("first"),
+                  F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"),
+                  F.count(F.lit(1)).alias("deliveries")))
+    return posts.select("id", *[F.col(f"last.{c}") for c in state], F.col("first.ups").alias("first_ups"),
+                        "first_seen", "last_seen", "deliveries")
+
+
+def read_posts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The table of posts that the stream has landed so far."""
+    return merge_posts(read_log(spark, f"{out_dir}/post_records", LANDED))

@@ -93,6 +93,33 @@ def read_daily_closes(spark: SparkSession, out_dir: str) -> DataFrame:
     return _last_deliveries(read_log(spark, f"{out_dir}/daily_facts", FACT_LOG)).select("ticker", "day", "close")
 
 
+def backfill_closes(spark: SparkSession, closes: DataFrame, out_dir: str) -> None:
+    """Insert the ticker-days of ``closes`` (ticker, day, close) that ``daily_facts`` lacks.
+
+    Inserted rows have no place in the topic, which ranks below every delivery: a live close that arrives
+    later still takes over. Existing rows, and the sentiment kept beside them, stay as they are, and a
+    second run finds nothing to insert.
+    """
+    log = f"{out_dir}/daily_facts"
+    ensure_log(spark, log, FACT_LOG)
+    missing = closes.join(read_daily_closes(spark, out_dir), ["ticker", "day"], "left_anti")
+    unplaced = [F.lit(None).cast(f.dataType).alias(f.name) for f in FACT_LOG.fields[3:]]
+    write_batch(missing.select("ticker", "day", "close", *unplaced), log)
+
+
+def compare_closes(spark: SparkSession, closes: DataFrame, out_dir: str) -> DataFrame:
+    """The stored closes beside those of ``closes``: (ticker, day, close, live_close, bar_close, status).
+
+    ``live_close`` is null where the stored row was inserted by ``backfill_closes``. Closes compare exactly.
+    """
+    stored = _last_deliveries(read_log(spark, f"{out_dir}/daily_facts", FACT_LOG)).select(
+        "ticker", "day", "close", F.when(F.col("timestamp").isNotNull(), F.col("close")).alias("live_close"))
+    both = stored.join(closes.withColumnRenamed("close", "bar_close"), ["ticker", "day"], "left")
+    status = (F.when(F.col("live_close").isNull(), "bar_only").when(F.col("bar_close").isNull(), "live_only")
+              .when(F.col("live_close") == F.col("bar_close"), "equal").otherwise("differs"))
+    return both.select("ticker", "day", "close", "live_close", "bar_close", status.alias("status"))
+
+
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rejected records and bars, each once."""
     return read_log(spark, f"{out_dir}/quarantine", QUARANTINE).drop("written").distinct()

@@ -8,13 +8,12 @@ resolve them by what the rows say: their position in the topic, or the time of w
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickertone.session import new_version
+
 
 def ensure_log(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an empty log so readers work before the first batch lands."""
@@ -23,7 +22,7 @@ def ensure_log(spark: SparkSession, path: str, schema: T.StructType) -> None:
 
 def write_batch(df: DataFrame, log: str) -> None:
     """Write one micro-batch's rows to a new folder whose name sorts after all earlier ones."""
-    df.write.parquet(f"{log}/written={time.time_ns():020d}-{uuid.uuid4().hex}")
+    df.write.parquet(f"{log}/written={new_version()}")
 
 
 def read_log(spark: SparkSession, log: str, schema: T.StructType) -> DataFrame:
