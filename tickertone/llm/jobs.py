@@ -38,11 +38,14 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_line_repeats(spark: SparkSession, tables: str) -> DataFrame:
-    """Lines of every document that stand earlier in the corpus, exactly or nearly, and where they stood first."""
+    """Lines of every document that stand earlier in the corpus, exactly or nearly, each with its class and first place."""
     docs = read_table(spark, tables, "documents")
-    return docs.select("doc_id").distinct().join(lines.repeated_lines(docs), "doc_id", "left").select(
-        "doc_id", *[F.coalesce(c, F.array().cast(t)).alias(c)
-                    for c, t in (("line_numbers", "array<int>"), ("first_doc_ids", "array<bigint>"))])
+    found = lines.repeated_lines(docs)
+    none = F.array().cast(found.schema["repeats"].dataType)
+    return (docs.select("doc_id").distinct().join(found, "doc_id", "left")
+            .select("doc_id", F.coalesce("repeats", none).alias("repeats"))
+            .select("doc_id", F.col("repeats.line").alias("line_numbers"),
+                    F.array_sort(F.array_distinct("repeats.first_doc_id")).alias("first_doc_ids"), "repeats"))
 
 
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
