@@ -115,17 +115,24 @@ def within_edits(a: str, b: str, most: int) -> bool:
     return distance <= most
 
 
-def similar_in_group(codes: list[int], lines: list[str]) -> list[tuple[int, int]]:
+def similar_in_group(codes: list[int], lines: list[str], max_edits: int) -> list[tuple[int, int]]:
     """Edges from each line to the smallest code of the lines it is connected with, within one posting list."""
     group = list(range(len(codes)))
+    members = [[i] for i in group]
+    words = [set(line.split(" ")) if len(line) >= LONG else None for line in lines]
     for i, line in enumerate(lines):
         for j in range(i + 1, len(lines)):
-            if group[i] != group[j] and within_edits(line, lines[j], allowed_edits(max(len(line), len(lines[j])))):
-                old, new = group[j], group[i]
-                group = [new if g == old else g for g in group]
-    least: dict[int, int] = {}
-    for g, code in zip(group, codes):
-        least[g] = min(code, least.get(g, code))
+            if group[i] == group[j]:
+                continue
+            # Each changed word takes at most one word from either side.
+            if words[i] and words[j] and (len(words[i] - words[j]) > max_edits or len(words[j] - words[i]) > max_edits):
+                continue
+            if within_edits(line, lines[j], allowed_edits(max(len(line), len(lines[j])))):
+                small, large = sorted((group[i], group[j]), key=lambda g: len(members[g]))
+                for k in members[small]:
+                    group[k] = large
+                members[large] += members[small]
+    least = {g: min(codes[k] for k in members[g]) for g in set(group)}
     return [(code, least[g]) for g, code in zip(group, codes) if code != least[g]]
 
 
@@ -184,7 +191,7 @@ def similar_lines(docs: DataFrame, max_edits: int = MAX_EDITS, least_characters:
 
     def verify(batch):
         edges = [e for codes, own in zip(batch.column("codes").to_pylist(), batch.column("lines").to_pylist())
-                 for e in similar_in_group(codes, own)]
+                 for e in similar_in_group(codes, own, max_edits)]
         return {"a": [e[0] for e in edges], "b": [e[1] for e in edges]}
 
     return map_rows(groups.select("codes", "lines"), "a long, b long", verify).distinct()
