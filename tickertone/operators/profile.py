@@ -128,3 +128,35 @@ def table_shape(df: DataFrame) -> DataFrame:
     """One row: the number of rows and of columns."""
     return df.agg(F.count(F.lit(1)).alias("rows")).select(
         "rows", F.lit(len(df.columns)).cast("bigint").alias("columns"))
+
+
+# Values that the frequency sketch of a column holds; its counts are off by at most 3.5 in as many rows.
+SKETCH_VALUES = 65_536
+
+
+def frequent_values(df: DataFrame, columns: Sequence[str], share: float = 0.001) -> DataFrame:
+    """Distinct values of each text column, about, and its frequent ones: (column, value, count, unique, freq).
+
+    A value is listed when it makes up at least ``share`` of the column's non-null values. Mergeable sketches
+    of 64-bit hashes count the distinct values and find the candidates, so no text is shuffled for
+    them. A second scan counts only the candidates' texts, which makes the listed frequencies exact. A column
+    without a frequent value gives one row with a null value.
+    """
+    if not 50 / SKETCH_VALUES <= share <= 1:
+        raise ValueError(f"share must be between {50 / SKETCH_VALUES:.5f} and 1")
+    long = unpivot_values(df, columns, "string").where(F.col("value").isNotNull()).withColumn("hash", F.xxhash64("value"))
+    most = min(SKETCH_VALUES, int(2 / share) + 1)
+    stats = long.groupBy("column").agg(
+        F.count(F.lit(1)).alias("count"), F.approx_count_distinct("hash", 0.01).alias("unique"),
+        F.expr(f"approx_top_k(hash, {most}, {SKETCH_VALUES})").alias("top"))
+    stats = df.sparkSession.createDataFrame(
+        stats.select("column", "count", "unique", F.filter("top", lambda t: t["count"] >= 0.9 * share * F.col("count")).alias("top"))
+        .collect(), "column string, count long, unique long, top array<struct<item:bigint,count:bigint>>")
+    candidates = stats.select("column", F.explode("top.item").alias("hash"))
+    found = (long.join(F.broadcast(candidates), ["column", "hash"], "left_semi").groupBy("column", "value")
+             .agg(F.count(F.lit(1)).alias("freq")))
+    listed = (found.join(F.broadcast(stats.select("column", "count")), "column").where(F.col("freq") >= share * F.col("count"))
+              .select("column", "value", "freq"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    return (names.join(stats, "column", "left").join(listed, "column", "left")
+            .select("column", "value", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("count", "unique")], "freq"))

@@ -105,3 +105,8 @@ def profile_submissions(spark: SparkSession, tables_dir: str, output_dir: str |
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+def frequent_text_values(spark: SparkSession, tables_dir: str, share: float = 0.001) -> DataFrame:
+    """Distinct values of the dump's text columns, and values so frequent that they point at bots, spam or dirty tags."""
+    return PF.frequent_values(read_table(spark, tables_dir, "submissions"), [c for c in TEXT if c != "is_video"], share)
