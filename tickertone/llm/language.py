@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import regex
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.llm.common import Remembered, bounded_sample, map_rows, texts
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 LONGEST_GRAM = 5
 TRAINING_ROWS = 20_000
-MAX_WORDS = 20_000
+MAX_WORDS = 10_000  # of each language
 SMOOTHING = 0.1
 UNDETERMINED = "und"
 
@@ -56,7 +56,8 @@ def fit_language_model(labelled: DataFrame, training_rows: int = TRAINING_ROWS,
                        max_words: int = MAX_WORDS) -> LanguageModel:
     """Learn from text and lang of a sample of about ``training_rows`` rows; null langs teach nothing.
 
-    The ``max_words`` most frequent words are kept, so the model has a bounded size. N-grams
+    The ``max_words`` most frequent words of each language are kept, so a common language takes no room from a
+    rare one. N-grams
     count once for each such word that has them, since unseen words are rare ones.
     """
     rows = bounded_sample(labelled.where("lang is not null"), training_rows, "text", "doc_id")
@@ -71,9 +72,10 @@ def fit_language_model(labelled: DataFrame, training_rows: int = TRAINING_ROWS,
     counted = (map_rows(rows.select(F.col("lang").cast("string"), F.col("text").cast("string")),
                         "lang string, word string, n long", columns)
                .groupBy("word", "lang").agg(F.sum("n").alias("n"))
+               .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word")))
                .groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"),
-                                    F.sum("n").alias("n"))
-               .orderBy(F.desc("n"), "word").limit(max_words).collect())
+                                    F.min("rank").alias("rank"))
+               .where(F.col("rank") <= max_words).collect())
     languages = sorted({lang for r in counted for lang in r.by_lang})
     words = [Counter({r.word: n for r in counted if (n := r.by_lang.get(lang))}) for lang in languages]
     known, table = log_frequencies(words)
