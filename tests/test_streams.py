@@ -205,3 +205,27 @@ def test_live_close_takes_over_a_backfilled_one(spark, small, split_topics, scra
     SPR.ingest_prices(spark, _stream(spark, split_topics, "price_messages"), scratch)
     con = duck_for(small)
     assert_same_rows(SPR.read_daily_closes(spark, scratch).where("close <> -1"), con, SS.LIVE_PRICE_INGEST_SQL)
+
+
+def test_compaction_keeps_facts_and_tolerates_replays(spark, small, split_topics, scratch):
+    """Two compactions in a row; the streams go on from their old read position, then read both topics again."""
+    from tickertone.streaming.compact import compact_stores
+
+    con = duck_for(small)
+    kw = read_table(spark, small, "keywords")
+
+    def take_in(store, checkpoints):
+        SPR.ingest_prices(spark, _stream(spark, split_topics, "price_messages"), store, checkpoints=checkpoints)
+        SP.score_updates(spark, _stream(spark, split_topics, "post_messages"), kw, store, checkpoints=checkpoints)
+
+    first, second, third = (f"{scratch}/{name}" for name in ("first", "second", "third"))
+    take_in(first, f"{scratch}/position")
+    compact_stores(spark, first, second)
+    take_in(second, f"{scratch}/position")
+    compact_stores(spark, second, third)
+    logs = ("daily_facts", "record_scores", "quarantine")
+    assert all(spark.read.parquet(f"{third}/{log}").select("written").distinct().count() == 1 for log in logs)
+    assert_same_rows(SJ.read_daily_facts(spark, third), con, SS.LIVE_SENTIMENT_UPDATE_SQL)
+    take_in(third, f"{scratch}/replay")
+    for store in (first, third):
+        assert_same_rows(SJ.read_daily_facts(spark, store), con, SS.LIVE_SENTIMENT_UPDATE_SQL)

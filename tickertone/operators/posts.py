@@ -27,8 +27,8 @@ DEDUP_PRIORITY = ("retrieved_on", "score", "num_comments", "title", "link_flair_
 SEARCH_FIELDS = ("id",) + DEDUP_PRIORITY[:10]
 
 
-def latest_submissions(subs: DataFrame) -> DataFrame:
-    """One row per post id: the latest crawl (greatest retrieved_on, then score, then comments).
+def latest_submissions(subs: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
+    """One row per post id (or other ``keys``): the latest crawl (greatest retrieved_on, then score, then comments).
 
     The row itself, its columns in order of priority, is the maximum; Spark combines copies map-side
     before the shuffle, so a post crawled many times moves once per partition.
@@ -36,7 +36,7 @@ def latest_submissions(subs: DataFrame) -> DataFrame:
     cols = subs.columns
     first = [c for c in DEDUP_PRIORITY if c in cols]
     row = F.struct(*first, *[c for c in cols if c not in first])
-    return (subs.groupBy("id").agg(F.max(row).alias("_row"))
+    return (subs.groupBy(*keys).agg(F.max(row).alias("_row"))
             .select(*[F.col("_row")[c].alias(c) for c in cols]))
 
 

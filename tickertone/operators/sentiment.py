@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,10 @@ from tickertone.operators.posts import filter_flair, latest_submissions, match_t
 DEFAULT_START = dt.date(2021, 2, 3)
 DEFAULT_END = dt.date(2023, 12, 31)
 
+# What scoring needs of a crawled post.
+SCORED_FIELDS = ("id", "title", "link_flair_text", "created", "retrieved_on", "score", "num_comments", "all_awardings",
+                 "subreddit")
+
 
 def _as_date(d) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
@@ -46,25 +51,27 @@ def scored_news(subs: DataFrame, keywords: DataFrame, classifier=None,
     counts by its latest crawl: flair and (optional) date range are tested after older
     crawls drop. Each post is labelled once, before it fans out to the companies it names.
     """
-    posts = filter_flair(latest_submissions(subs.select("id", "title", "link_flair_text", "created",
-                                                        "retrieved_on", "score", "num_comments",
-                                                        "all_awardings", "subreddit")), "News")
+    posts = latest_submissions(subs.select(*SCORED_FIELDS))
     if start is not None:
         posts = posts.where(F.col("created") >= _epoch(_as_date(start)))
     if end is not None:
         posts = posts.where(F.col("created") < _epoch(_as_date(end) + dt.timedelta(days=1)))
+    return score_news(posts, keywords, classifier)
+
+
+def score_news(posts: DataFrame, keywords: DataFrame, classifier=None, keep: Sequence[str] = ()) -> DataFrame:
+    """``scored_news`` for posts that are already current; ``keep`` names further columns to carry along."""
     labelled = with_labels(
-        posts.select("id", "title", epoch_to_day("created").alias("day"),
-                     engagement_historical("score", award_coins("all_awardings"),
-                                           "num_comments").alias("engagement")),
+        filter_flair(posts, "News").select(
+            "id", *keep, "title", epoch_to_day("created").alias("day"),
+            engagement_historical("score", award_coins("all_awardings"), "num_comments").alias("engagement")),
         classifier)
     # The few scored columns ride along through the keyword match, so the
     # deduplicated posts are computed once and never joined back.
-    carried = ["id", "day", "sentiment", "engagement"]
+    carried = ["id", *keep, "day", "sentiment", "engagement"]
     return (match_tickers(labelled, keywords, carried)
             .select("ticker", *carried,
-                    signed_historical("engagement", "sentiment").alias("signed_score"))
-            .select("ticker", "id", "day", "sentiment", "engagement", "signed_score"))
+                    signed_historical("engagement", "sentiment").alias("signed_score")))
 
 
 def daily_mean_score(scored: DataFrame, score_col: str = "signed_score") -> DataFrame:

@@ -68,3 +68,16 @@ moves AS (SELECT p.ticker, (t.i - p.i)::INTEGER AS "offset", t.c / b.c - 1 AS mo
 usual AS (SELECT ticker, "offset", avg(move) AS usual_move FROM moves GROUP BY 1, 2)
 SELECT ticker, direction, "offset", count(*)::BIGINT AS peaks, avg(move) AS mean_move, any_value(usual_move) AS usual_move
 FROM moves JOIN usual USING (ticker, "offset") WHERE direction IS NOT NULL GROUP BY 1, 2, 3"""
+
+AUDIT_KEYWORDS_SQL = f"""WITH {LATEST_NEWS},
+hits AS (SELECT k.keyword, k.ticker, l.id, abs({ENGAGEMENT}) AS weight,
+                regexp_matches(lower(l.title), '(^|[^\\p{{L}}\\p{{M}}\\p{{Nd}}])' || regexp_escape(lower(k.keyword))
+                                               || '($|[^\\p{{L}}\\p{{M}}\\p{{Nd}}])') AS whole
+         FROM latest l JOIN keywords k ON length(k.keyword) > 0 AND contains(lower(l.title), lower(k.keyword))),
+judged AS (SELECT *, NOT bool_or(whole) OVER (PARTITION BY id, ticker) AS wrong FROM hits),
+totals AS (SELECT ticker, sum(weight) AS total FROM (SELECT DISTINCT ticker, id, weight FROM hits) GROUP BY ticker)
+SELECT k.keyword, k.ticker, count(j.id)::BIGINT AS posts, count_if(NOT j.whole)::BIGINT AS inside_posts,
+       count_if(j.wrong)::BIGINT AS false_posts,
+       CASE WHEN any_value(t.total) <> 0 THEN coalesce(sum(j.weight) FILTER (j.wrong), 0) / any_value(t.total) END AS false_share
+FROM keywords k LEFT JOIN judged j USING (keyword, ticker) LEFT JOIN totals t ON t.ticker = k.ticker
+GROUP BY k.keyword, k.ticker"""

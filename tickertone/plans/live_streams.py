@@ -7,7 +7,10 @@ same ``out_dir`` resumes from its checkpoints and adds nothing twice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickertone.operators.prices import daily_closes, with_sound_closes
 from tickertone.plans.sentiment import apply_scores
@@ -16,6 +19,9 @@ from tickertone.sources.messages import read_messages
 from tickertone.sources.tables import read_table, table_path
 from tickertone.streaming import posts as SP
 from tickertone.streaming import prices as SPR
+from tickertone.streaming.compact import compact_stores
+
+COMPACTED_AT = dt.datetime(2023, 11, 1, tzinfo=dt.timezone.utc)
 
 
 def _topic(spark, tables_dir, name, max_files_per_trigger=None):
@@ -65,12 +71,31 @@ def live_sentiment_update(spark: SparkSession, tables_dir: str, out_dir: str | N
                           classifier=None) -> DataFrame:
     """Daily facts from the price topic with the live daily sentiment set on matching rows."""
     out = out_dir or run_folder(spark, "live_sentiment_update")
-    SPR.ingest_prices(spark, _topic(spark, tables_dir, "price_messages"), out)
-    SP.score_updates(spark, _topic(spark, tables_dir, "post_messages"),
-                     read_table(spark, tables_dir, "keywords"), out, classifier)
+    _update_facts(spark, tables_dir, out, classifier)
     return read_daily_facts(spark, out)
 
 
+def _update_facts(spark, tables_dir, out, classifier=None, records="true"):
+    """Take the chosen records of both topics into the store ``out``."""
+    SPR.ingest_prices(spark, _topic(spark, tables_dir, "price_messages").where(records), out)
+    SP.score_updates(spark, _topic(spark, tables_dir, "post_messages").where(records),
+                     read_table(spark, tables_dir, "keywords"), out, classifier)
+
+
+def compact_stream_stores(spark: SparkSession, tables_dir: str, at: dt.datetime = COMPACTED_AT,
+                          out_dir: str | None = None, classifier=None) -> DataFrame:
+    """Daily facts from stores that were compacted when all records before ``at`` had arrived.
+
+    The stores as they were stay in ``out_dir/first``; both streams go on in ``out_dir/compacted``.
+    """
+    out = out_dir or run_folder(spark, "compact_stream_stores")
+    first, compacted = f"{out}/first", f"{out}/compacted"
+    _update_facts(spark, tables_dir, first, classifier, F.col("timestamp") < F.lit(at))
+    compact_stores(spark, first, compacted)
+    _update_facts(spark, tables_dir, compacted, classifier, F.col("timestamp") >= F.lit(at))
+    return read_daily_facts(spark, compacted)
+
+
 def read_daily_facts(spark: SparkSession, store_dir: str) -> DataFrame:
     """Scan the daily-facts store written by the price and post streams.
 

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone import schemas
-from tickertone.functions.columns import engagement_historical, signed_historical
+from tickertone.functions.columns import engagement_historical, epoch_to_day, signed_historical
 from tickertone.functions.lexicon import with_labels
 from tickertone.operators import posts as P
 from tickertone.operators import prices as PR
 from tickertone.operators import sentiment as S
+from tickertone.operators.revisions import LEDGER, crawl_entries, index_revisions
 from tickertone.session import run_folder
 from tickertone.sources.files import read_ticker_csv as read_csv_sets
 from tickertone.sources.files import write_ticker_csv as write_csv_sets
 from tickertone.sources.tables import read_table
+from tickertone.streaming.store import ensure_log, read_log, write_batch
 
 
 def _subs(spark, tables_dir):
@@ -71,6 +75,26 @@ def daily_mean_score(spark: SparkSession, tables_dir: str, classifier=None) -> D
     return S.daily_mean_score(scored)
 
 
+def sentiment_revisions(spark: SparkSession, tables_dir: str, output_dir: str | None = None, classifier=None,
+                        through: dt.date | None = None) -> DataFrame:
+    """The daily sentiment index after every crawl day that changed it, so a backtest sees only what was known then.
+
+    Posts crawled up to the day ``through`` (by default all) are taken in. ``output_dir`` keeps a ledger of changes: a later
+    run with the same folder scores only rows of later crawl days. Give whole crawl days, and a new folder
+    when keywords or classifier change.
+    """
+    ledger = f"{output_dir or run_folder(spark, 'sentiment_revisions')}/ledger"
+    ensure_log(spark, ledger, LEDGER)
+    earlier = read_log(spark, ledger, LEDGER)
+    crawl_day = epoch_to_day("retrieved_on")
+    taken = earlier.agg(F.max("crawl_day")).first()[0]
+    subs = _subs(spark, tables_dir)
+    for bound in [crawl_day > taken] * (taken is not None) + [crawl_day <= through] * (through is not None):
+        subs = subs.where(bound)
+    write_batch(crawl_entries(subs, _keywords(spark, tables_dir), earlier, classifier), ledger)
+    return index_revisions(read_log(spark, ledger, LEDGER))
+
+
 def squash_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily mean score squashed into (-1, 1)."""
     return S.squash_daily(daily_mean_score(spark, tables_dir))

@@ -100,3 +100,23 @@ daily AS (SELECT ticker, day, 2 / (1 + exp(-avg(signed_score))) - 1 AS si
           FROM scored GROUP BY ticker, day)
 SELECT c.ticker, c.day, c.close, d.si AS sentiment_index
 FROM closes c LEFT JOIN daily d USING (ticker, day)"""
+
+# Builds the whole state after every crawl day anew; the job only adds and takes back what changed.
+SENTIMENT_REVISIONS_SQL = f"""WITH crawls AS (
+  SELECT id, crawl_day, title, link_flair_text = 'News' AS news, {DAY} AS day,
+         CASE WHEN {LABEL} = 'negative' THEN -{ENGAGEMENT} ELSE {ENGAGEMENT} END AS e
+  FROM (SELECT *, DATE '1970-01-01' + CAST(floor(retrieved_on / 86400) AS INTEGER) AS crawl_day FROM submissions)
+  QUALIFY row_number() OVER (PARTITION BY id, crawl_day ORDER BY {DEDUP_ORDER}) = 1),
+counted AS (SELECT DISTINCT c.id, c.crawl_day, c.day, c.e, k.ticker FROM crawls c
+            JOIN keywords k ON c.news AND length(k.keyword) > 0 AND contains(lower(c.title), lower(k.keyword))),
+states AS (SELECT d.crawl_day AS after, c.id, max(c.crawl_day) AS crawl_day
+           FROM (SELECT DISTINCT crawl_day FROM crawls) d JOIN crawls c ON c.crawl_day <= d.crawl_day GROUP BY ALL),
+totals AS (SELECT s.after AS crawl_day, c.ticker, c.day, count(*) AS posts, avg(c.e) AS score
+           FROM states s JOIN counted c USING (id, crawl_day) GROUP BY ALL),
+arrivals AS (SELECT id, crawl_day, lag(crawl_day) OVER (PARTITION BY id ORDER BY crawl_day) AS before FROM crawls),
+touched AS (SELECT DISTINCT c.ticker, c.day, a.crawl_day FROM arrivals a
+            JOIN counted c ON c.id = a.id AND c.crawl_day IN (a.crawl_day, a.before))
+SELECT ticker, day, crawl_day, coalesce(posts, 0)::BIGINT AS posts, coalesce(score, 0) AS overall_score,
+       2 / (1 + exp(-coalesce(score, 0))) - 1 AS sentiment_index,
+       crawl_day = max(crawl_day) OVER (PARTITION BY ticker, day) AS latest
+FROM touched LEFT JOIN totals USING (ticker, day, crawl_day)"""

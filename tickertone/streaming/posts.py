@@ -131,10 +131,11 @@ def read_daily_sentiment(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def score_updates(spark: SparkSession, messages: DataFrame, keywords: DataFrame, out_dir: str,
-                  classifier=None, trigger: dict | None = None):
+                  classifier=None, trigger: dict | None = None, checkpoints: str | None = None):
     """Store the score of every record and company with the record's position in the topic.
 
     A record counts once however often it is stored, so neither a restart nor a replay of the topic changes the scores.
+    ``checkpoints`` names the folder that holds the read position, if not below ``out_dir``.
     """
     log = f"{out_dir}/record_scores"
     ensure_log(spark, log, SCORE_LOG)
@@ -144,14 +145,18 @@ def score_updates(spark: SparkSession, messages: DataFrame, keywords: DataFrame,
         write_batch(routed_posts(scored_posts(batch, classifier), keywords, profile), log)
 
     writer = messages.writeStream.foreachBatch(store)
-    return run_stream(writer, f"{out_dir}/_checkpoints/record_scores", trigger)
+    return run_stream(writer, f"{checkpoints or out_dir + '/_checkpoints'}/record_scores", trigger)
+
+
+def read_record_scores(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Stored scores, one row per record, company and day."""
+    return read_log(spark, f"{out_dir}/record_scores", SCORE_LOG).dropDuplicates([*RECORD_KEYS, "ticker", "day"])
 
 
 def read_daily_scores(spark: SparkSession, out_dir: str) -> DataFrame:
     """Daily sentiment of all stored records: (ticker, day, overall_score, sentiment_index)."""
-    scores = read_log(spark, f"{out_dir}/record_scores", SCORE_LOG).dropDuplicates([*RECORD_KEYS, "ticker", "day"])
     overall = F.avg("signed_score")
-    return scores.groupBy("ticker", "day").agg(overall.alias("overall_score"), squash(overall).alias("sentiment_index"))
+    return read_record_scores(spark, out_dir).groupBy("ticker", "day").agg(overall.alias("overall_score"), squash(overall).alias("sentiment_index"))
 
 
 def land_posts(spark: SparkSession, messages: DataFrame, out_dir: str, trigger: dict | None = None):

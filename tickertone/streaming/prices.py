@@ -60,13 +60,15 @@ def append_price_stream(spark: SparkSession, messages: DataFrame, out_dir: str,
     return run_stream(writer, f"{out_dir}/_checkpoints/bars", trigger)
 
 
-def ingest_prices(spark: SparkSession, messages: DataFrame, out_dir: str, trigger: dict | None = None):
+def ingest_prices(spark: SparkSession, messages: DataFrame, out_dir: str, trigger: dict | None = None,
+                  checkpoints: str | None = None):
     """Upsert daily closes into ``daily_facts``, quarantining rejected records.
 
     Each micro-batch keeps, per (ticker, day), its last delivery (greatest
     timestamp, then partition, then offset); ``read_daily_closes`` resolves the
     whole log the same way, so replayed records change nothing. Rejected records
-    go to ``quarantine`` with their topic, partition and offset.
+    go to ``quarantine`` with their topic, partition and offset. ``checkpoints`` names the folder that holds the
+    read position, if not below ``out_dir``.
     """
     facts_log, quarantine = f"{out_dir}/daily_facts", f"{out_dir}/quarantine"
     ensure_log(spark, facts_log, FACT_LOG)
@@ -80,7 +82,7 @@ def ingest_prices(spark: SparkSession, messages: DataFrame, out_dir: str, trigge
         batch.unpersist()
 
     writer = messages.writeStream.foreachBatch(upsert)
-    return run_stream(writer, f"{out_dir}/_checkpoints/daily_facts", trigger)
+    return run_stream(writer, f"{checkpoints or out_dir + '/_checkpoints'}/daily_facts", trigger)
 
 
 def _last_deliveries(bars: DataFrame) -> DataFrame:
@@ -88,9 +90,14 @@ def _last_deliveries(bars: DataFrame) -> DataFrame:
     return latest_by(bars, ["ticker", "day"], order, ["close", *order]).select(*FACT_LOG.fieldNames())
 
 
+def read_last_deliveries(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The last delivery of each (ticker, day) with its place in the topic."""
+    return _last_deliveries(read_log(spark, f"{out_dir}/daily_facts", FACT_LOG))
+
+
 def read_daily_closes(spark: SparkSession, out_dir: str) -> DataFrame:
     """The upserted table: one close per (ticker, day), from the last delivery."""
-    return _last_deliveries(read_log(spark, f"{out_dir}/daily_facts", FACT_LOG)).select("ticker", "day", "close")
+    return read_last_deliveries(spark, out_dir).select("ticker", "day", "close")
 
 
 def backfill_closes(spark: SparkSession, closes: DataFrame, out_dir: str) -> None:
@@ -112,7 +119,7 @@ def compare_closes(spark: SparkSession, closes: DataFrame, out_dir: str) -> Data
 
     ``live_close`` is null where the stored row was inserted by ``backfill_closes``. Closes compare exactly.
     """
-    stored = _last_deliveries(read_log(spark, f"{out_dir}/daily_facts", FACT_LOG)).select(
+    stored = read_last_deliveries(spark, out_dir).select(
         "ticker", "day", "close", F.when(F.col("timestamp").isNotNull(), F.col("close")).alias("live_close"))
     both = stored.join(closes.withColumnRenamed("close", "bar_close"), ["ticker", "day"], "left")
     status = (F.when(F.col("live_close").isNull(), "bar_only").when(F.col("bar_close").isNull(), "live_only")
