@@ -46,7 +46,7 @@ def parse_day(date_text="date") -> Column:
 def json_value(value="value") -> Column:
     """The one JSON value that a message's bytes hold, as a variant.
 
-    Null for broken JSON, invalid UTF-8, and text before or after the value.
+    Null for broken JSON, an object that repeats a name, invalid UTF-8, and text before or after the value.
     """
     text = _col(value).cast("string")
     held = F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
