@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -242,6 +243,22 @@ def test_price_history_keeps_distinct_rows_only(spark):
     assert got.count() == 2 and {r.day for r in got.collect()} == {D(2024, 1, 2)}
 
 
+def test_correlation_is_null_for_a_company_without_news(spark):
+    from tickertone.operators.analysis import sentiment_return_correlation
+
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(6)]
+    rows = [("QUIET", d, float(c), 0.0) for d, c in zip(days, (1, 2, 3, 5, 8, 13))]
+    rows += [("STILL", d, 7.0, float(s)) for d, s in zip(days, (0, 1, 0, 1, 1, 0))]
+    rows += [("ZERO", d, float(c), float(s)) for d, c, s in zip(days, (4, 0, 2, 3, 6, 9), (1, 1, 1, 0, 2, 1))]
+    facts = spark.createDataFrame(rows, "ticker string, day date, close double, sentiment_index double")
+    got = {r.ticker: r for r in sentiment_return_correlation(facts, max_lag=0).collect()}
+    assert (got["QUIET"].pairs, got["QUIET"].correlation) == (5, None)
+    assert (got["STILL"].pairs, got["STILL"].correlation) == (5, None)
+    # The return from a close of 0 is left out: returns -1, 0.5, 1, 0.5 against sentiment 1, 1, 0, 2.
+    assert got["ZERO"].pairs == 4
+    assert got["ZERO"].correlation == pytest.approx(np.corrcoef([1, 1, 0, 2], [-1, 0.5, 1, 0.5])[0, 1])
+
+
 def test_correlation_finds_a_perfect_lead(spark):
     from tickertone.operators.analysis import sentiment_return_correlation
 

@@ -13,7 +13,7 @@ from tickertone.plans.sentiment_sql import (
 
 SENTIMENT_RETURN_CORRELATION_SQL = f"""WITH {HISTORICAL_INDEX}, {DAILY_CLOSES},
 facts AS (SELECT i.ticker, i.day, c.close, i.sentiment_index FROM idx i JOIN closes c USING (ticker, day)),
-seq AS (SELECT ticker, day, lead(close) OVER w / close - 1.0 AS ret,
+seq AS (SELECT ticker, day, lead(close) OVER w / nullif(close, 0) - 1.0 AS ret,
                [lag(sentiment_index, 0) OVER w, lag(sentiment_index, 1) OVER w,
                 lag(sentiment_index, 2) OVER w, lag(sentiment_index, 3) OVER w,
                 lag(sentiment_index, 4) OVER w, lag(sentiment_index, 5) OVER w] AS s
