@@ -362,3 +362,25 @@ def test_pipeline_runs_and_keeps_clean_documents(spark, small):
     assert [name for name, _ in corpus_pipeline.STAGES] == ["quality", "lines", "near_duplicates", "decontamination", "packing"]
     packed = corpus_pipeline.run(spark, small)
     assert packed.count() > 0 and packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0
+
+
+def test_latent_space_is_learned_from_every_document(spark, monkeypatch):
+    learned, fit = [], decontaminate.fit_latent_space
+    monkeypatch.setattr(decontaminate, "fit_latent_space", lambda docs, items: learned.append(docs.count()) or fit(docs, items))
+    docs = spark.range(3000).selectExpr("id AS doc_id", "concat('word', id % 7, ' and some more') AS text")
+    items = spark.createDataFrame([(1, "word3 and some more")], "item_id long, text string")
+    assert decontaminate.contaminated(docs, items).count() > 0 and learned == [3000]
+
+
+def test_passages_count_each_of_their_terms_once():
+    step, rng = decontaminate.STEP, np.random.default_rng(2)
+    made = [rng.integers(0, 9, size * step).astype(np.int16) for size in (1, 2, 5, 1, 3)]
+    found = decontaminate.Passages.of([m.tobytes() for m in made])
+    values = np.append(0, rng.random(decontaminate.TERMS - 1))[:, None]
+    own = [set(m[at:at + 2 * step].tolist()) - {0} for m in made for at in range(0, max(1, len(m) - step), step)]
+    assert np.allclose(found.sums(values)[found.starts, 0], [values[[*terms], 0].sum() for terms in own])
+    vectors, out = np.where(found.starts, rng.random(len(found.starts)), 0)[:, None], np.zeros((decontaminate.TERMS, 1))
+    found.add_to_terms(out, vectors)
+    weights = vectors[found.starts, 0]
+    assert np.allclose(out[:9, 0], [sum(w for w, terms in zip(weights, own) if t in terms) for t in range(9)])
+    assert found.counts()[:9].tolist() == [sum(t in terms for terms in own) for t in range(9)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,14 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.common import Remembered, arrow_schema, bounded_sample, map_rows, stored, texts
+from tickertone.llm.common import Remembered, arrow_schema, map_rows, stored, texts
 
 TERMS = 1 << 15
 RANK = 16
 EXTRA = 8
 SKETCH = 112
 ROUNDS = 3
-CHUNK = 10_000  # passages that a task multiplies at once
+CHUNK = 8_000  # steps that a task multiplies at once, about
+PIECE = 4_000  # steps of a text that are kept together
 BLOCKS = 64
 STEP = 16  # words; the passages that the latent space is learned from are two steps long
 LEAST_COSINE = 0.25
@@ -26,7 +28,6 @@ COMMON = 0.8
 COMMON_WITH_ANSWER = 0.6
 ANSWER_WORDS = 5
 BLOCK_ITEMS = 2_000
-FIT_DOCUMENTS = 1_000  # documents that the latent space is learned from, about; all are searched
 PART = 1 << 16  # words of a text that are placed at once
 PUNCTUATION = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum()) + "“”‘’«»„…–—¿¡"
 
@@ -109,77 +110,132 @@ class LatentSpace:
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
-def passage_terms(batch):
-    """Passage and number of the distinct terms of every passage of a batch, in chunks of bounded size."""
-    known, row, found, count = Remembered(term), [], [], 0
-    for text in texts(batch):
-        numbers = terms_of(tokens_of(text), known)
-        for start in range(0, max(1, len(numbers) - STEP), STEP):
-            part = numbers[start:start + 2 * STEP]
-            row.append(np.full(len(part), count))
-            found.append(part)
-            count += 1
-            if count == CHUNK:
-                yield count, *_distinct(row, found)
-                row, found, count = [], [], 0
-    if count:
-        yield count, *_distinct(row, found)
+def numbered(rows: DataFrame) -> DataFrame:
+    """Term numbers of all texts as 16-bit integers, each text in pieces of whole steps that share one step with the next."""
+    def columns(batch, known):
+        pieces = []
+        for text in texts(batch):
+            numbers = terms_of(tokens_of(text), known)
+            steps = max(1, -(-len(numbers) // STEP))
+            padded = np.zeros(steps * STEP, np.int16)
+            padded[:len(numbers)] = numbers
+            pieces += [padded[at * STEP:(at + PIECE) * STEP].tobytes() for at in range(0, max(1, steps - 1), PIECE - 1)]
+        return {"terms": pieces}
 
+    return map_rows(rows.select(F.col("text").cast("string")), "terms binary", columns, lambda: Remembered(term))
 
-def _distinct(row: list[np.ndarray], found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.unique(np.concatenate(row) * TERMS + np.concatenate(found))
-    return pairs // TERMS, pairs % TERMS
+
+@dataclass
+class Passages:
+    """Some pieces of texts: passage i is steps i and i + 1 of a piece, or its only step.
+
+    A term counts once in a passage. ``first`` and ``second`` tell for each place whether its term counts in the passage
+    that starts with its step, and in the one that ends with it. Where ``second`` holds, so does ``first``, unless
+    the step is the last of its piece.
+    """
+
+    terms: np.ndarray
+    first: np.ndarray
+    second: np.ndarray
+    starts: np.ndarray  # steps that a passage starts with
+
+    @classmethod
+    def of(cls, pieces: list[bytes]) -> Passages:
+        terms = np.frombuffer(b"".join(pieces), np.int16)
+        steps = np.array([len(p) for p in pieces]) // (2 * STEP)
+        ends = np.cumsum(steps)
+        alone = steps == 1
+        starts, follows = np.ones(ends[-1], bool), np.ones(ends[-1], bool)
+        starts[ends[~alone] - 1] = False
+        follows[ends - steps] = False
+        begin = np.repeat(np.arange(ends[-1]) * STEP, STEP)
+        seen = last_seen(terms)
+        known = terms > 0
+        return cls(terms, known & (seen < begin) & np.repeat(starts, STEP),
+                   known & (seen < begin - STEP) & np.repeat(follows, STEP), starts)
+
+    def counts(self) -> np.ndarray:
+        """How many passages have each term."""
+        return np.bincount(self.terms[self.first], minlength=TERMS) + np.bincount(self.terms[self.second], minlength=TERMS)
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For every step, the summed values of the terms of the passage that starts with it. Term 0 has the value 0."""
+        total = step_sums(values, np.where(self.first, self.terms, 0), STEP)
+        total[:-1] += step_sums(values, np.where(self.second, self.terms, 0), STEP)[1:]
+        return total
+
+    def add_to_terms(self, out: np.ndarray, vectors: np.ndarray) -> None:
+        """Adds the vector of every passage to the rows of its terms."""
+        before = np.roll(vectors, 1, axis=0)
+        choice = np.concatenate([vectors, before, vectors + before])
+        order = np.argsort(self.terms, kind="stable")
+        kind = (self.first + 2 * self.second)[order]
+        order, kind = order[kind > 0], kind[kind > 0]
+        if len(order):
+            found = self.terms[order]
+            firsts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+            out[found[firsts]] += np.add.reduceat(choice[order // STEP + (kind - 1) * len(vectors)], firsts, axis=0)
+
+
+def passages(batches) -> Iterator[Passages]:
+    """The passages of numbered texts, about CHUNK steps at a time."""
+    pieces, size = [], 0
+    for batch in batches:
+        for piece in batch.column("terms").to_pylist():
+            pieces.append(piece)
+            size += len(piece)
+            if size >= 2 * STEP * CHUNK:
+                yield Passages.of(pieces)
+                pieces, size = [], 0
+    if pieces:
+        yield Passages.of(pieces)
 
 
 def passage_frequencies(rows: DataFrame) -> tuple[int, np.ndarray]:
-    """The number of passages of all texts, and of those with each term."""
-    def columns(batch):
-        counts = np.zeros(TERMS, np.int64)
-        total = 0
-        for passages, _, found in passage_terms(batch):
-            total += passages
-            counts += np.bincount(found, minlength=TERMS)
-        return {"term": np.arange(-1, TERMS), "n": np.append(total, counts)}  # -1 stands for any passage
-
-    counted = map_rows(rows, "term int, n long", columns).groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    """The number of passages of all texts, and of those with each term. Takes texts or what ``numbered`` made of them."""
+    rows = rows if "terms" in rows.columns else numbered(rows)
+    kind = "term int, n long"
+    arrow = arrow_schema(kind)
+
+    def count(batches):
+        counts = np.zeros(TERMS + 1, np.int64)  # the first is for any passage
+        for part in passages(batches):
+            counts[0] += part.starts.sum()
+            counts[1:] += part.counts()
+        yield pa.RecordBatch.from_arrays([pa.array(range(-1, TERMS), pa.int32()), pa.array(counts)], schema=arrow)
+
+    counted = rows.mapInArrow(count, kind).groupBy("term").agg(F.sum("n").alias("n")).toPandas()
     seen = np.zeros(TERMS + 1)
     seen[counted["term"].to_numpy(np.int64) + 1] = counted["n"]
     return int(seen[0]), seen[1:]
 
 
 def fit_latent_space(docs: DataFrame, items: list[str], rank: int = RANK) -> LatentSpace:
-    """Randomized singular value decomposition of the TF-IDF passages of ``docs`` and of the items.
+    """Randomized singular value decomposition of the TF-IDF passages of all ``docs`` and of the items.
 
-    The passages stay distributed: each round multiplies the passage matrix and its transpose with a
-    thin basis inside the tasks, and only sums of the size of the basis leave them.
+    Words are looked up once; later rounds read their numbers. The passages stay distributed: each round multiplies the
+    passage matrix and its transpose with a thin basis inside the tasks, and only sums of the size of the basis leave them.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("text").cast("string")).union(spark.createDataFrame([(t,) for t in items], "text string"))
+    rows = stored(numbered(rows), "passage-terms")
     total, seen = passage_frequencies(rows)
     idf = np.log((total + 1) / (seen + 1)) + 0.1
     idf[0] = 0
 
     def multiplied(basis: np.ndarray) -> np.ndarray:
         """Transposed matrix times matrix times basis, summed over the tasks."""
-        shared = spark.sparkContext.broadcast((basis * idf[:, None]).astype(np.float32))
+        # The last column gives the squared length of each passage.
+        shared = spark.sparkContext.broadcast(np.hstack([basis * idf[:, None], idf[:, None] ** 2]).astype(np.float32))
         kind = "part int, block binary"
         arrow = arrow_schema(kind)
 
         def product(batches):
             weighted = shared.value
-            out = np.zeros(weighted.shape)
-            for batch in batches:
-                for _, row, found in passage_terms(batch):
-                    if not len(row):
-                        continue
-                    starts = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
-                    squares = np.maximum(np.add.reduceat(idf[found] ** 2, starts), 1e-9)
-                    sums = (np.add.reduceat(weighted[found], starts, axis=0) / squares[:, None]).astype(np.float32)
-                    row = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(row))))
-                    order = np.argsort(found, kind="stable")
-                    found, row = found[order], row[order]
-                    firsts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
-                    out[found[firsts]] += np.add.reduceat(sums[row], firsts, axis=0)
+            out = np.zeros((TERMS, weighted.shape[1] - 1))
+            for part in passages(batches):
+                sums = part.sums(weighted)
+                part.add_to_terms(out, sums[:, :-1] / np.maximum(sums[:, -1:], 1e-9))
             blocks = [b.tobytes() for b in np.split(out, BLOCKS)]
             yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array(blocks, pa.binary())], schema=arrow)
 
@@ -318,9 +374,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, cosine, common, answer) of each document that contains a benchmark item.
 
     Passages near an item in latent space are candidates. They count when COMMON of the item's words
-    follow each other there in its order, or COMMON_WITH_ANSWER of them with the item's last words. All texts are
-    searched whole; only the latent space is learned from about FIT_DOCUMENTS of them. Items are searched in
-    blocks of bounded size. Null and empty texts match nothing, nor do items without an id. Repeated
+    follow each other there in its order, or COMMON_WITH_ANSWER of them with the item's last words. The latent
+    space is learned from all texts, and all are searched whole. Items are searched in blocks of bounded size. Null and empty texts match nothing, nor do items without an id. Repeated
     documents give repeated rows.
     """
     items = benchmark.where("item_id is not null and trim(text) <> ''").select(F.col("item_id").cast("long"), "text")
@@ -329,8 +384,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in range(blocks):
         own = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()]
         if block == 0:
-            sample = stored(bounded_sample(docs.select("doc_id", "text"), FIT_DOCUMENTS, "doc_id", "text").repartition(8), "latent-sample")
-            space = fit_latent_space(sample, [t for _, t in own])
+            space = fit_latent_space(docs, [t for _, t in own])
         part = _search(docs, space, own)
         found = part if found is None else found.union(part)
     return found
