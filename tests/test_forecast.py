@@ -128,6 +128,11 @@ def test_registry_reuses_identical_fits_only(spark, scratch):
     assert [r.weights for r in fresh.collect()] == [r.weights for r in first.collect()]
 
 
+def test_every_fit_can_have_a_task_of_its_own():
+    assert [FC.fit_tasks(n) for n in (0, 1, 24, 2000)] == [1, 2, 48, 4000]
+    assert FC.fit_tasks(10 ** 6) == FC.MOST_TASKS
+
+
 def test_weights_are_packed_and_unpacked_unchanged():
     params = lstm.init_params(SMALL, np.random.default_rng(1))
     assert all(np.array_equal(a, b) for a, b in zip(params, lstm._unpack(lstm._pack(params)), strict=True))
