@@ -384,3 +384,12 @@ def test_passages_count_each_of_their_terms_once():
     weights = vectors[found.starts, 0]
     assert np.allclose(out[:9, 0], [sum(w for w, terms in zip(weights, own) if t in terms) for t in range(9)])
     assert found.counts()[:9].tolist() == [sum(t in terms for terms in own) for t in range(9)]
+
+
+def test_words_have_the_same_number_alone_and_in_texts(monkeypatch):
+    # The odd characters, a lone surrogate among them, are made up for this test.
+    texts = ["", " ", "“Über” --- \x1c Don't!\u3000x\ud800 ΑΣ ΑΣ\n", "", "a", "ß" * 5 + "\n", "(one) two... ,three, " * 9]
+    want = [[decontaminate.term(w) for w in decontaminate.tokens_of(t)] for t in texts]
+    for characters in (1 << 18, 7):
+        monkeypatch.setattr(decontaminate, "CHARACTERS", characters)
+        assert [n.tolist() for n in decontaminate.Numbering().of(texts)] == want
