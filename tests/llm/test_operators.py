@@ -393,3 +393,14 @@ def test_words_have_the_same_number_alone_and_in_texts(monkeypatch):
     for characters in (1 << 18, 7):
         monkeypatch.setattr(decontaminate, "CHARACTERS", characters)
         assert [n.tolist() for n in decontaminate.Numbering().of(texts)] == want
+
+
+def test_latent_space_is_learned_from_every_benchmark_item(spark, monkeypatch):
+    learned, fit = [], decontaminate.fit_latent_space
+    monkeypatch.setattr(decontaminate, "fit_latent_space", lambda docs, items: learned.append(items) or fit(docs, items))
+    monkeypatch.setattr(decontaminate, "BLOCK_ITEMS", 2)
+    names = ["ash", "birch", "cedar", "elm", "fir", "oak"]
+    items = spark.createDataFrame([(i, f"an old {n} stands there") for i, n in enumerate(names)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"They say an old {n} stands there.") for i, n in enumerate(names)], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.contaminated(docs, items).where("common = 1").collect()}
+    assert found == {(i, i) for i in range(6)} and [i.count() for i in learned] == [6]

@@ -267,7 +267,7 @@ def passage_frequencies(rows: DataFrame) -> tuple[int, np.ndarray]:
     return int(seen[0]), seen[1:]
 
 
-def fit_latent_space(docs: DataFrame, items: list[str], rank: int = RANK) -> LatentSpace:
+def fit_latent_space(docs: DataFrame, items: DataFrame | list[str], rank: int = RANK) -> LatentSpace:
     """Randomized singular value decomposition of the TF-IDF passages of all ``docs`` and of the items.
 
     Words are looked up once; later rounds read their numbers. The passages stay distributed: each round multiplies the
@@ -275,8 +275,9 @@ def fit_latent_space(docs: DataFrame, items: list[str], rank: int = RANK) -> Lat
     The directions are the best ones within the bases of all rounds together (a block Krylov method).
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col("text").cast("string")).union(spark.createDataFrame([(t,) for t in items], "text string"))
-    rows = stored(numbered(rows), "passage-terms")
+    if isinstance(items, list):
+        items = spark.createDataFrame([(t,) for t in items], "text string")
+    rows = stored(numbered(docs.select(F.col("text").cast("string")).union(items.select("text"))), "passage-terms")
     total, seen = passage_frequencies(rows)
     idf = np.log((total + 1) / (seen + 1)) + 0.1
     idf[0] = 0
@@ -468,16 +469,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Passages near an item in latent space are candidates. They count when COMMON of the item's words
     follow each other there in its order, or COMMON_WITH_ANSWER of them with the item's last words. The latent
-    space is learned from all texts, and all texts are searched whole. Items are searched in blocks of
+    space is learned from all texts and all items, and all texts are searched whole. Items are searched in blocks of
     bounded size. Null and empty texts match nothing, nor do items without an id. Repeated documents give repeated rows.
     """
     items = benchmark.where("item_id is not null and trim(text) <> ''").select(F.col("item_id").cast("long"), "text")
     blocks = max(1, -(-items.count() // BLOCK_ITEMS))
-    found = None
+    space, found = fit_latent_space(docs, items), None
     for block in range(blocks):
         own = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()]
-        if block == 0:
-            space = fit_latent_space(docs, [t for _, t in own])
         part = _search(docs, space, own)
         found = part if found is None else found.union(part)
     return found
